@@ -10,6 +10,7 @@ import pytest
 from conftest import assert_matches_sql, data_dir, duck
 from wearframe.config import Settings
 from wearframe.plans import audit as pa
+from wearframe.plans import evaluation as pe
 from wearframe.plans import interim as pi
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -72,3 +73,25 @@ def test_interim_jobs_low_thresholds(spark, folder, job):
     fn, sql = job
     df = fn(spark, data_dir(folder), settings=LOW)
     assert_matches_sql(df, duck(data_dir(folder)), sql.replace(pi.BUILD_INTERIM_SQL, LOW_SQL))
+
+
+EVAL_JOBS = [
+    (pe.regression_metrics, pe.REGRESSION_METRICS_SQL),
+    (pe.regression_metrics_by_activity, pe.REGRESSION_METRICS_BY_ACTIVITY_SQL),
+    (pe.classification_metrics, pe.CLASSIFICATION_METRICS_SQL),
+    (pe.confusion_matrix, pe.CONFUSION_MATRIX_SQL),
+    (pe.metrics_table, pe.METRICS_TABLE_SQL),
+    (pe.compare_models, pe.COMPARE_MODELS_SQL),
+    (pe.conformal_margin, pe.CONFORMAL_MARGIN_SQL),
+    (pe.prediction_intervals, pe.PREDICTION_INTERVALS_SQL),
+    (pe.interval_quality, pe.INTERVAL_QUALITY_SQL),
+    (pe.forecast_residuals, pe.FORECAST_RESIDUALS_SQL),
+    (pe.subject_sensitivity, pe.SUBJECT_SENSITIVITY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job", EVAL_JOBS, ids=_id)
+def test_evaluation_jobs(spark, folder, job):
+    fn, sql = job
+    assert_matches_sql(fn(spark, data_dir(folder)), duck(data_dir(folder)), sql)
