@@ -63,7 +63,14 @@ def build_interim(spark: SparkSession, data_dir: str, settings: config.Settings
     """Raw protocol lines to the clean one-second table, stored as Parquet
     (replacing any earlier one) with rows in subject, session, second order."""
     df = interim_frame(spark, data_dir, settings)
-    return stored_table(spark, data_dir, "interim", df, sort_by=["subject_id", "session", "timestamp_s"])
+    return stored_table(spark, data_dir, interim_name(settings), df, sort_by=["subject_id", "session", "timestamp_s"])
+
+
+def interim_name(settings: config.Settings = config.DEFAULTS) -> str:
+    """Stored-table name; tables built with other thresholds are kept apart."""
+    if (settings.min_subjects, settings.min_rows) == (config.DEFAULTS.min_subjects, config.DEFAULTS.min_rows):
+        return "interim"
+    return f"interim-s{settings.min_subjects}-r{settings.min_rows}"
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
