@@ -163,6 +163,7 @@ def build_model_table(interim: DataFrame, settings: config.Settings = config.DEF
     derived = [c for c in exprs if c != config.REGRESSION_TARGET]
     essential = [*signals, *derived, config.REGRESSION_TARGET, config.CLASS_TARGET]
     complete = framed.dropna(subset=essential)
+    extra_signals = [c for c in signals if c not in config.INTERIM_COLUMNS]
     return complete.select(
-        *config.INTERIM_COLUMNS, config.REGRESSION_TARGET, config.CLASS_TARGET, *derived
+        *config.INTERIM_COLUMNS, *extra_signals, config.REGRESSION_TARGET, config.CLASS_TARGET, *derived
     )

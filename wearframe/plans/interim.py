@@ -28,6 +28,15 @@ def interim_frame(spark: SparkSession, data_dir: str, settings: config.Settings
     )
 
 
+def interim_with_axes(spark: SparkSession, data_dir: str, axes, settings: config.Settings = config.DEFAULTS) -> DataFrame:
+    """The interim table plus per-second means of raw ``axes`` columns (over
+    distinct lines), joined on the subject-second key."""
+    lines = resample.with_second(tables.protocol_samples(spark, data_dir))
+    means = resample.distinct_lines_by_second(lines, list(axes)).groupBy("subject_id", "session", "second").agg(
+        *[F.avg(a).alias(a) for a in axes]).withColumnRenamed("second", "timestamp_s")
+    return interim_frame(spark, data_dir, settings).join(means, ["subject_id", "session", "timestamp_s"], "left")
+
+
 def interim_sql(min_subjects: int = config.DEFAULTS.min_subjects, min_rows: int = config.DEFAULTS.min_rows) -> str:
     mags = ",\n       ".join(f"AVG({e}) AS {m}" for m, e in MAG_SQL.items())
     mag_cols = ", ".join(config.MAGNITUDE_COLUMNS)
