@@ -67,10 +67,17 @@ def subjects(spark):
 def model_rows(spark, interim_pdf, subjects):
     schema = ", ".join(f"{n} {t}" for n, t in config.INTERIM_SCHEMA)
     interim = spark.createDataFrame(interim_pdf, schema)
-    table = features.build_model_table(interim, config.Settings(block_s=120)).cache()
+    # Stored and read back before the split join, as the jobs do.
+    table = _stored(spark, features.build_model_table(interim, config.Settings(block_s=120)))
     return models.with_splits(table, subjects).cache()
 
 
+def _stored(spark, df):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _duck(interim_pdf):
     con = duckdb.connect()
     con.register("interim_df", interim_pdf)
@@ -219,7 +226,7 @@ def test_ablation_uses_same_rows(spark, interim_pdf, subjects):
     schema = ", ".join(f"{n} {t}" for n, t in config.INTERIM_SCHEMA) + ", ankle_acc_16g_x double"
     interim = spark.createDataFrame(pdf, schema)
     wide = config.Settings(block_s=120, signals=config.SIGNALS + ("ankle_acc_16g_x",))
-    table = features.build_model_table(interim, wide)
+    table = _stored(spark, features.build_model_table(interim, wide))
     extra = [c for c in table.columns if c.startswith("ankle_acc_16g_x")]
     assert len(extra) == 8
     rows = models.with_splits(table, subjects)

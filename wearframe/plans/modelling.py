@@ -426,8 +426,9 @@ def ablation(rows: DataFrame, extra_features, settings: config.Settings = config
               "magnitudes_plus_axes": list(config.MODEL_FEATURES) + list(extra_features)}
     out = []
     for setup, cols in setups.items():
-        fpred = fit_and_score_regressor(rows, "boosted_trees", None, settings, cols)
-        cpred = fit_and_score_classifier(rows, "random_forest", None, settings, cols)
+        # Predictions are materialised so the metric plans stay small.
+        fpred = sinks.checkpoint(fit_and_score_regressor(rows, "boosted_trees", None, settings, cols))
+        cpred = sinks.checkpoint(fit_and_score_classifier(rows, "random_forest", None, settings, cols))
         f = ev.with_error(_as_forecasts(fpred, rows, setup))
         c = _as_classes(cpred, setup)
         reg = ev.regression_metrics(f).select("split", "mae", "rmse")
@@ -445,7 +446,8 @@ def ablation(rows: DataFrame, extra_features, settings: config.Settings = config
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
-    return result.select("setup", "split", "metric", F.col("value").cast("double").alias("value"))
+    rows_out = result.select("setup", "split", "metric", F.col("value").cast("double").alias("value")).collect()
+    return spark.createDataFrame(rows_out, "setup string, split string, metric string, value double")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, axes=ABLATION_AXES,
