@@ -93,3 +93,34 @@ def test_incremental_ingest_job_matches_sql(spark):
     d = data_dir("sf0.01")
     assert_matches_sql(pg.incremental_ingest(spark, d), duck(d), pg.INCREMENTAL_INGEST_SQL)
     assert_matches_sql(pg.incremental_ingest(spark, d), duck(d), pg.INCREMENTAL_INGEST_SQL)
+
+
+TOKENS = ["1", "-2.5", "+3.", ".5", "1e5", "-1.5E-3", "NaN", "nan", "abc", "1.2.3", "--1", "1e", "1e+", "+", ".",
+          "0x1", "7.0e+2", "12a", "NaN1", "9"]
+
+
+def _reference_ok(tokens: list[str], places: set[int]) -> bool:
+    import re
+    number = re.compile(raw_text.DECIMAL_PATTERN)
+    return all(number.match(tokens[p - 1]) or tokens[p - 1] == "NaN" for p in places)
+
+
+def test_line_pattern_agrees_with_per_token_check():
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    width = 6
+    places = {1, 2, 4, 6}
+    pattern = re.compile(raw_text.checked_tokens_pattern(places, width))
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.sampled_from(TOKENS), min_size=width, max_size=width + 2),
+           st.lists(st.sampled_from([" ", "  ", "\t", " \t "]), min_size=width + 2, max_size=width + 2),
+           st.sampled_from(["", " ", "\t"]))
+    def check(tokens, gaps, lead):
+        line = lead + "".join(t + g for t, g in zip(tokens, gaps)).rstrip() + "\r"
+        assert bool(pattern.search(line)) == _reference_ok(tokens, places), line
+
+    check()

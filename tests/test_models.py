@@ -180,19 +180,21 @@ def test_regressors_beat_persistence_on_held_out_people(spark, model_rows, name)
     assert _mae(pred) < _mae(models.persistence(model_rows))
     again = pm.fit_and_score_regressor(model_rows, name, None, config.DEFAULTS)
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in pred.collect()])
-    from pyspark.ml import PipelineModel
-    reloaded = PipelineModel.load(path)
-    assert reloaded.transform(model_rows.limit(5)).count() == 5
+    rescored = pm.score_saved_regressor(path, models.eval_rows(model_rows))
+    assert_same_rows([tuple(r) for r in rescored.collect()], [tuple(r) for r in pred.collect()])
 
 
 @pytest.mark.parametrize("name", models.CLASSIFIERS)
 def test_classifiers_beat_majority_on_held_out_people(spark, model_rows, name):
-    pred = pm.fit_and_score_classifier(model_rows, name, None, config.DEFAULTS)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), name)
+    pred = pm.fit_and_score_classifier(model_rows, name, path, config.DEFAULTS)
     train_classes = {r[0] for r in model_rows.where(F.col("split") == "train").select("activity_target").distinct().collect()}
     got = pred.collect()
     assert len(got) == model_rows.where(F.col("split").isin("validation", "test")).count()
     assert {r.prediction for r in got} <= train_classes
     assert _acc(pred) > _acc(models.majority(model_rows)) + 0.2
+    rescored = pm.score_saved_classifier(path, models.eval_rows(model_rows))
+    assert_same_rows([tuple(r) for r in rescored.collect()], [tuple(r) for r in got])
 
 
 def test_learners_without_train_rows_return_nothing(spark, model_rows):

@@ -1,0 +1,23 @@
+"""Joins to small dimension tables, broadcast only under a checked size.
+
+A dimension read from storage (activity labels, people and their splits) is
+counted before it is joined: at most ``limit`` rows gets a broadcast hint,
+anything larger is left to the planner, which then shuffles both sides. The
+count reads at most ``limit + 1`` rows. Sides derived from the data itself
+(for instance the kept activities) are not counted up front; adaptive query
+execution sees their real size after the shuffle that builds them and turns
+the join into a broadcast when they are small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    if dim.limit(limit + 1).count() <= limit:
+        return F.broadcast(dim)
+    return dim

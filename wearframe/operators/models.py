@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wearframe import config
 from wearframe.functions.columns import ratio
+from wearframe.operators import joins
 
 KEYS = ("subject_id", "session", "timestamp_s")
 EVAL_SPLITS = ("validation", "test")
@@ -44,14 +45,14 @@ def assign_splits(model_table: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per model-table subject: its split (``excluded`` when the
     subject is unknown) and its number of rows."""
     rows = model_table.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows"))
-    joined = rows.join(subject_splits(subjects), "subject_id", "left")
+    joined = rows.join(joins.broadcast_if_small(subject_splits(subjects)), "subject_id", "left")
     return joined.select("subject_id", F.coalesce("split", F.lit("excluded")).alias("split"), "rows")
 
 
 def with_splits(model_table: DataFrame, subjects: DataFrame) -> DataFrame:
     """The model table with each row's split: a join to the per-person split
     table, so rows of one person always share a split."""
-    splits = subject_splits(subjects)
+    splits = joins.broadcast_if_small(subject_splits(subjects))
     return model_table.join(splits, "subject_id", "left").withColumn(
         "split", F.coalesce("split", F.lit("excluded")))
 

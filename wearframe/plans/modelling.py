@@ -162,6 +162,17 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def score_saved_regressor(path: str, rows: DataFrame) -> DataFrame:
+    """Later scoring: load a saved forecaster and score ``rows`` (model-table
+    rows with a ``split``)."""
+    return models.predict_regression(PipelineModel.load(path), rows)
+
+
+def score_saved_classifier(path: str, rows: DataFrame) -> DataFrame:
+    """Later scoring: load a saved activity classifier and score ``rows``."""
+    return models.predict_classes(PipelineModel.load(path), rows)
+
+
 def fit_and_score_regressor(rows: DataFrame, name: str, path: str | None, settings: config.Settings,
                             features_list=config.MODEL_FEATURES, **params) -> DataFrame:
     """Fit on train rows of ``rows`` and score its validation and test rows;

@@ -57,3 +57,18 @@ def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_predictions")
+
+
+def label_table_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The activity dimension from a headed CSV file (``activity_id``,
+    ``activity_label``). Ids are read as text and cast strictly: an id that
+    is not a whole number is an error, never a silent NULL. The dimension is
+    a short list, so checking it costs one small job."""
+    raw = spark.read.option("header", True).schema("activity_id string, activity_label string").csv(path)
+    ids = F.trim("activity_id")
+    typed = raw.select(ids.try_cast("long").alias("activity_id"), F.trim("activity_label").alias("activity_label"),
+                       ids.alias("_text"))
+    bad = typed.where(F.col("activity_id").isNull()).select("_text").limit(5).collect()
+    if bad:
+        raise ValueError(f"activity ids that are not whole numbers: {[r[0] for r in bad]}")
+    return typed.drop("_text")
