@@ -8,6 +8,8 @@ the same results in plain SQL over the input tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,8 +250,10 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tables.recording_files(spark, data_dir)
     outputs["optional_file_inventory"] = report(spark, data_dir, "audit/optional_file_inventory",
                                                 inventory.file_inventory(files), ["subject_id", "path"])
-    rows = [(name, df.count()) for name, df in outputs.items()]
-    return spark.createDataFrame(rows, "table string, rows long")
+    # One lazy union of per-table counts: a single job when the caller runs it.
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name, df in outputs.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def weighted_summary(compact: DataFrame) -> DataFrame:

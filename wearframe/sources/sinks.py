@@ -53,10 +53,13 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | tuple[str, ...] |
 
 
 def write_report(df: DataFrame, path: str, order_by: list | tuple | None = None) -> None:
-    """Write a small aggregate as one headed CSV file in report order."""
+    """Write a small aggregate as one headed CSV file in report order. The
+    rows are gathered into one partition and sorted there, which needs no
+    range-sampling job (the input is an aggregate of bounded size)."""
+    df = df.repartition(1)
     if order_by:
-        df = df.orderBy(*order_by)
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        df = df.sortWithinPartitions(*order_by)
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
