@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wearframe import config
 from wearframe.operators import audit, resample, series
+from wearframe.sources import sinks
 
 
 def forward_fill(
@@ -48,13 +49,18 @@ def build_interim(
     """The twelve-column one-second table from raw protocol lines (copies of a
     line may be present; each line counts once).
 
-    The kept-activity set and the per-second aggregate both read the same
-    de-duplicated lines, so their shared shuffle is planned once."""
+    The lines are read and shuffled once, into per-second partial sums that
+    are checkpointed; everything after works on that small table."""
     distinct = resample.distinct_lines_by_second(
         resample.with_second(protocol_lines), resample.RESAMPLE_INPUTS
     )
-    kept = kept_activity_ids(distinct, labels, settings.min_subjects, settings.min_rows)
-    per_second = resample.aggregate_seconds(distinct)
+    # Materialised once: the support counts, the per-second summary and both
+    # branches of the forward fill read it instead of the lines.
+    parts = sinks.checkpoint(resample.second_activity_parts(distinct))
+    counts = parts.groupBy("subject_id", "activity_id").agg(F.sum("n").alias("n"))
+    support = audit.support_from_counts(counts, labels)
+    kept = audit.select_activities(support, settings.min_subjects, settings.min_rows).select("activity_id")
+    per_second = resample.seconds_from_parts(parts)
     supported = per_second.join(kept, "activity_id", "left_semi")
     filled = forward_fill(supported, "heart_rate_bpm", block_s=settings.block_s)
     labelled = audit.attach_labels(filled, labels)

@@ -60,6 +60,43 @@ def aggregate_seconds(distinct: DataFrame) -> DataFrame:
     )
 
 
+def second_activity_parts(distinct: DataFrame) -> DataFrame:
+    """Mergeable partial sums of the per-second summary, one row per
+    (subject, session, second, activity): line count, latest time, and sum
+    and count of heart rate and of each magnitude. Grouping keys extend the
+    (subject, session, second) partitioning of ``distinct``, so this adds no
+    exchange; the result is about one row per second, far smaller than the
+    lines, and also carries the per-activity line counts."""
+    return (
+        vector_magnitudes(distinct)
+        .groupBy("subject_id", "session", "second", "activity_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("timestamp_s").alias("last_t"),
+            F.sum("heart_rate_bpm").alias("heart_rate_bpm_sum"),
+            F.count("heart_rate_bpm").alias("heart_rate_bpm_n"),
+            *[F.sum(m).alias(f"{m}_sum") for m in config.MAGNITUDE_COLUMNS],
+            *[F.count(m).alias(f"{m}_n") for m in config.MAGNITUDE_COLUMNS],
+        )
+    )
+
+
+def seconds_from_parts(parts: DataFrame) -> DataFrame:
+    """The per-second summary of ``aggregate_seconds`` from the partial sums
+    of ``second_activity_parts``: means are merged sums over merged counts,
+    and the label is the activity whose latest line is latest (equal times:
+    highest id)."""
+    latest = F.max(F.when(F.col("activity_id").isNotNull(),
+                          F.struct(F.col("last_t").alias("o"), F.col("activity_id").alias("v"))))
+    means = {c: F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n").cast("double")).alias(c)
+             for c in ("heart_rate_bpm", *config.MAGNITUDE_COLUMNS)}
+    return (
+        parts.groupBy("subject_id", "session", "second")
+        .agg(F.sum("n").alias("sample_count"), latest.getField("v").alias("activity_id"), *means.values())
+        .withColumnRenamed("second", "timestamp_s")
+    )
+
+
 def resample_majority_label(lines: DataFrame, width_s: int = 1) -> DataFrame:
     """Per second: the activity held by most lines (ties: lowest id, 0 counts),
     NULL when no line has one, and the share of the second's lines holding it."""
