@@ -99,7 +99,7 @@ TOKENS = ["1", "-2.5", "+3.", ".5", "1e5", "-1.5E-3", "NaN", "nan", "abc", "1.2.
           "0x1", "7.0e+2", "12a", "NaN1", "9"]
 
 
-def _reference_ok(tokens: list[str], places: set[int]) -> bool:
+def _per_token_ok(tokens: list[str], places: set[int]) -> bool:
     import re
     number = re.compile(raw_text.DECIMAL_PATTERN)
     return all(number.match(tokens[p - 1]) or tokens[p - 1] == "NaN" for p in places)
@@ -121,6 +121,6 @@ def test_line_pattern_agrees_with_per_token_check():
            st.sampled_from(["", " ", "\t"]))
     def check(tokens, gaps, lead):
         line = lead + "".join(t + g for t, g in zip(tokens, gaps)).rstrip() + "\r"
-        assert bool(pattern.search(line)) == _reference_ok(tokens, places), line
+        assert bool(pattern.search(line)) == _per_token_ok(tokens, places), line
 
     check()
