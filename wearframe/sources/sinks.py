@@ -9,6 +9,7 @@ always land on storage every executor can reach.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +64,12 @@ def write_report(df: DataFrame, path: str, order_by: list | tuple | None = None)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by materialising into the shared checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as a Parquet table in a new folder under
+    the shared checkpoint folder and return it read back. Unlike an eager
+    checkpoint of an unpersisted frame, which runs the plan once to count and
+    again to save, the plan runs once; later reads get column pruning and
+    filter pushdown."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/wearframe-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
