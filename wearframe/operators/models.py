@@ -89,15 +89,18 @@ def eval_rows(split_rows: DataFrame) -> DataFrame:
     return split_rows.where(F.col("split").isin(list(EVAL_SPLITS)))
 
 
-def persistence(split_rows: DataFrame, target: str = config.REGRESSION_TARGET) -> DataFrame:
-    """The heart rate 30 s ahead equals the current heart rate."""
-    return eval_rows(split_rows).select(*KEYS, "split", target, F.col("heart_rate_bpm").alias("prediction"))
+def persistence(split_rows: DataFrame, target: str = config.REGRESSION_TARGET,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """The heart rate 30 s ahead equals the current heart rate. ``extra``
+    columns of the rows are carried along."""
+    return eval_rows(split_rows).select(*KEYS, "split", target, F.col("heart_rate_bpm").alias("prediction"), *extra)
 
 
-def rolling_mean(split_rows: DataFrame, target: str = config.REGRESSION_TARGET) -> DataFrame:
+def rolling_mean(split_rows: DataFrame, target: str = config.REGRESSION_TARGET,
+                 extra: Sequence[str] = ()) -> DataFrame:
     """The heart rate 30 s ahead equals the trailing 10-second mean."""
     return eval_rows(split_rows).select(*KEYS, "split", target,
-                                        F.col("heart_rate_bpm_rollmean_10").alias("prediction"))
+                                        F.col("heart_rate_bpm_rollmean_10").alias("prediction"), *extra)
 
 
 def majority_class(train: DataFrame, target: str = config.CLASS_TARGET):
@@ -183,9 +186,10 @@ def fit_classifier(train: DataFrame, name: str, features: Sequence[str] = config
     return PipelineModel(stages=[*fitted.stages, back])
 
 
-def predict_regression(model: PipelineModel, rows: DataFrame, target: str = config.REGRESSION_TARGET) -> DataFrame:
+def predict_regression(model: PipelineModel, rows: DataFrame, target: str = config.REGRESSION_TARGET,
+                       extra: Sequence[str] = ()) -> DataFrame:
     scored = model.transform(rows)
-    return scored.select(*KEYS, "split", target, F.col("prediction").cast("double").alias("prediction"))
+    return scored.select(*KEYS, "split", target, F.col("prediction").cast("double").alias("prediction"), *extra)
 
 
 def predict_classes(model: PipelineModel, rows: DataFrame, target: str = config.CLASS_TARGET) -> DataFrame:

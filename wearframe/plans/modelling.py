@@ -174,17 +174,21 @@ def score_saved_classifier(path: str, rows: DataFrame) -> DataFrame:
 
 
 def fit_and_score_regressor(rows: DataFrame, name: str, path: str | None, settings: config.Settings,
-                            features_list=config.MODEL_FEATURES, **params) -> DataFrame:
-    """Fit on train rows of ``rows`` and score its validation and test rows;
-    no train rows gives no predictions."""
+                            features_list=config.MODEL_FEATURES, extra=(), **params) -> DataFrame:
+    """Fit on train rows of ``rows`` and score its validation and test rows,
+    carrying ``extra`` columns along; no train rows gives no predictions."""
     spark = rows.sparkSession
     train = rows.where(F.col("split") == "train")
     if train.isEmpty():
-        return spark.createDataFrame([], REGRESSION_COLUMNS)
+        if not extra:
+            return spark.createDataFrame([], REGRESSION_COLUMNS)
+        return models.eval_rows(rows).select(
+            *models.KEYS, "split", config.REGRESSION_TARGET, F.lit(None).cast("double").alias("prediction"),
+            *extra).limit(0)
     model = models.fit_regressor(train, name, features_list, seed=settings.seed, **params)
     if path:
         save_model(model, path)
-    return models.predict_regression(model, models.eval_rows(rows))
+    return models.predict_regression(model, models.eval_rows(rows), extra=extra)
 
 
 def fit_and_score_classifier(rows: DataFrame, name: str, path: str | None, settings: config.Settings,
@@ -361,10 +365,10 @@ CLASS_COLUMNS = ("subject_id", "session", "timestamp_s", "model", "split", "actu
                  "predicted_activity_id")
 
 
-def _as_forecasts(pred: DataFrame, rows: DataFrame, model: str) -> DataFrame:
-    """Predictions in the stored-forecast layout (activity at the origin)."""
-    activity = rows.select(*models.KEYS, "activity_id")
-    return pred.join(activity, list(models.KEYS)).select(
+def _as_forecasts(pred: DataFrame, model: str) -> DataFrame:
+    """Predictions that carry ``activity_id`` (the activity at the forecast
+    origin) in the stored-forecast layout."""
+    return pred.select(
         "subject_id", "session", "timestamp_s", "activity_id", F.lit(model).alias("model"), "split",
         F.col(config.REGRESSION_TARGET).alias("actual_hr_bpm"), F.col("prediction").alias("predicted_hr_bpm"))
 
@@ -382,12 +386,13 @@ def experiment(rows: DataFrame, out: str, settings: config.Settings = config.DEF
     under ``out``, and return the long metrics table (model, task, split,
     metric, value), interval coverage and width included."""
     spark = rows.sparkSession
-    forecasts = [_as_forecasts(models.persistence(rows), rows, "persistence"),
-                 _as_forecasts(models.rolling_mean(rows), rows, "rolling_mean_10s")]
+    origin = ("activity_id",)
+    forecasts = [_as_forecasts(models.persistence(rows, extra=origin), "persistence"),
+                 _as_forecasts(models.rolling_mean(rows, extra=origin), "rolling_mean_10s")]
     classes = [_as_classes(models.majority(rows), "majority")]
     for name in models.REGRESSORS:
-        pred = fit_and_score_regressor(rows, name, f"{out}/models/regressor_{name}", settings)
-        forecasts.append(_as_forecasts(pred, rows, name))
+        pred = fit_and_score_regressor(rows, name, f"{out}/models/regressor_{name}", settings, extra=origin)
+        forecasts.append(_as_forecasts(pred, name))
     for name in models.CLASSIFIERS:
         pred = fit_and_score_classifier(rows, name, f"{out}/models/classifier_{name}", settings)
         classes.append(_as_classes(pred, name))
@@ -438,9 +443,10 @@ def ablation(rows: DataFrame, extra_features, settings: config.Settings = config
     out = []
     for setup, cols in setups.items():
         # Predictions are materialised so the metric plans stay small.
-        fpred = sinks.checkpoint(fit_and_score_regressor(rows, "boosted_trees", None, settings, cols))
+        fpred = sinks.checkpoint(fit_and_score_regressor(rows, "boosted_trees", None, settings, cols,
+                                                         extra=("activity_id",)))
         cpred = sinks.checkpoint(fit_and_score_classifier(rows, "random_forest", None, settings, cols))
-        f = ev.with_error(_as_forecasts(fpred, rows, setup))
+        f = ev.with_error(_as_forecasts(fpred, setup))
         c = _as_classes(cpred, setup)
         reg = ev.regression_metrics(f).select("split", "mae", "rmse")
         cls = ev.classification_metrics(c).select("split", "accuracy", "macro_f1")
