@@ -8,8 +8,8 @@ backwards. Only pairs that pass every order have their sets compared.
 Groups of thousands of copies stay cheap. Documents with equal sets are one
 class. In each prefix token's list everyone is first compared with the most
 typical member; only members that this leaves in different components are then
-compared with each other, so no list turns into all its pairs, and still no link
-between components is lost. A shingle found in no other document also limits how
+compared with each other, inside the task that holds the list, so no list turns
+into rows for all its pairs, and still no link between components is lost. A shingle found in no other document also limits how
 large an overlap can get, which rules out most of the rest unseen.
 
 Defined results for odd input: a null or empty text has an empty set and no
@@ -25,10 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearframe.llm.components import connected_components
+from wearframe.llm.crowds import split_crowded
 from wearframe.llm.exchange import by_owner, in_blocks, owner_of, run_codes, word_codes
 from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
 
+#: Members of a token list compared in one task; longer lists are split.
+LIST_ROWS = 1_000
+
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     """Sorted distinct shingle codes of each text."""
@@ -108,6 +112,54 @@ def _can_reach(shared: Column, size_a: Column, size_b: Column, percent: int) ->
     return (100 + percent) * shared >= percent * (size_a + size_b)
 
 
+def _overlaps(rows: np.ndarray, columns: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many columns each left row shares with each right row, for a sparse
+    0/1 matrix given by the positions of its ones. Columns are taken a few
+    thousand at a time, so memory is bounded by the number of rows."""
+    n = int(rows.max()) + 1 if len(rows) else 0
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        a, b = np.searchsorted(columns, [start, start + 4096])
+        part = np.zeros((max(n, left.max() + 1, right.max() + 1), 4096), dtype=np.float32)
+        part[rows[a:b], columns[a:b] - start] = 1
+        total += part[left] @ part[right].T
+    return total
+
+
+def _links_between_parts(members: pd.DataFrame, two_blocks: bool, percent: int) -> pd.DataFrame:
+    """Links among the members of one token list that join different
+    components, one for each member and component."""
+    members = members.sort_values("doc_id", ignore_index=True)
+    part, size = members["part"].to_numpy(), members["n"].to_numpy()
+    if two_blocks:
+        upper = members["upper"].to_numpy()
+        left, right = np.flatnonzero(~upper), np.flatnonzero(upper)
+    else:  # the largest component need not be compared with itself
+        parts, counts = np.unique(part, return_counts=True)
+        left, right = np.flatnonzero(part != parts[counts.argmax()]), np.arange(len(part))
+    none = pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    if not len(left) or not len(right):
+        return none
+    _, columns, counts = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size)  # in the hash order of its set
+    prefix = np.repeat(size + size * -percent // 100 + 1, size)
+    seen = counts[columns] > 1
+    columns = np.unique(columns[seen], return_inverse=True)[1]
+    rows, place, prefix, of = rows[seen], place[seen], prefix[seen], np.repeat(size, size)[seen]
+    linked = part[left][:, None] != part[right][None, :]
+    for within in (place < prefix, place >= of - prefix):
+        linked &= _overlaps(rows[within], columns[within], left, right) > 0
+    both = _overlaps(rows, columns, left, right)
+    linked &= (100 + percent) * both >= percent * (size[left][:, None] + size[right][None, :])
+    a, b = np.nonzero(linked)
+    found = pd.DataFrame({"a": members["doc_id"].to_numpy()[left[a]], "b": members["doc_id"].to_numpy()[right[b]],
+                          "part": part[right[b]]})
+    return found.drop_duplicates(["a", "part"])[["a", "b"]] if len(found) else none
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; documents linked
     directly or through others share the smallest doc_id among them.
@@ -136,11 +188,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     able = placed.join(least, "token").where(_can_reach(F.col("n_shared"), F.col("n"), F.col("n_least"), percent))
     mixed = able.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("token")
     able = able.join(mixed, "token", "left_semi").select("token", "doc_id", "n", "n_shared", "part")
-    a, b = able.alias("a"), able.alias("b")
-    rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part"))
-                   & _can_reach(F.least("a.n_shared", "b.n_shared"), F.col("a.n"), F.col("b.n"), percent))
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    found = connected_components(links.unionAll(_verified(rest, sets, percent)))
+    able = split_crowded(able, "token", "doc_id", LIST_ROWS).join(sets.select("doc_id", "shingles"), "doc_id")
+    rest = able.groupBy("token", "low", "high").applyInPandas(
+        lambda key, rows: _links_between_parts(rows, key[1] != key[2], percent), "a long, b long")
+    found = connected_components(links.unionAll(rest))
 
     of_class = classes.join(found, classes.class_id == found.id, "left").select(
         "n_shingles", "digest", F.coalesce("component_id", "class_id").alias("component_id"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearframe.llm.components import connected_components
+from wearframe.llm.crowds import split_crowded
 from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
 
@@ -143,13 +144,7 @@ def similar_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFra
 
     coded = checkpoint(classes.mapInPandas(hashed, "class_id long, copies long, unit binary, cells array<long>"))
     entries = coded.select("*", F.explode(F.array_distinct("cells")).alias("cell"))
-    crowded = (entries.groupBy("cell").count().where(F.col("count") > CELL_ROWS)
-               .select("cell", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("blocks")))
-    entries = entries.join(crowded, "cell", "left").withColumn("own", F.pmod(F.xxhash64("class_id"), F.coalesce("blocks", F.lit(1))))
-    # A member of a crowded cell meets each block of the cell once.
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))).select(
-        "class_id", "copies", "unit", "cells", "cell", F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("upper"))
+    entries = split_crowded(entries, "cell", "class_id", CELL_ROWS)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
