@@ -1,7 +1,7 @@
 """Find toxic texts by the parts of their words.
 
 A word is the mean of the vectors of its character n-grams, a passage is the
-mean of its words, and a linear softmax judges the passage. Vectors and softmax
+mean of its words (in a very short one, missing words count as neutral), and a linear softmax judges the passage. Vectors and softmax
 are trained together. Misspelled insults share most n-grams with the ones seen
 in training, so they score alike. One insult in a long text is enough: a
 document counts as its worst passage.
@@ -35,7 +35,7 @@ WORD_GRAMS = 48
 #: about toxicity, and stay zero.
 LEAST_DOCUMENTS = 4
 #: Toxic and clean passages that one round of training looks at, of each.
-PASSAGES_A_ROUND = 5_000
+PASSAGES_A_ROUND = 8_000
 #: Words whose scores a worker remembers.
 CACHED_WORDS = 400_000
 
@@ -54,6 +54,11 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _length(words: np.ndarray) -> np.ndarray:
+    """What the sum over a passage is divided by."""
+    return np.clip(words, PASSAGE_WORDS // 2, PASSAGE_WORDS)
+
+
 def _sum_by(key: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum of the rows of each key from 0 to n - 1."""
     return np.stack([np.bincount(key, column, n) for column in rows.T], axis=1)
@@ -118,7 +123,7 @@ class SubwordBagModel:
         passages, owner = np.array(passages), np.array(owner)
         label = toxic[owner]
         squares = [np.full(a.shape, 1e-6, dtype=np.float32) for a in (self.vectors[:, :1], self.softmax, self.bias)]
-        lengths = (passages < len(unique)).sum(1)
+        lengths = _length((passages < len(unique)).sum(1))
         suspects, clean = np.flatnonzero(label > 0), np.flatnonzero(label == 0)
 
         def draw(rows: np.ndarray, n: int) -> np.ndarray:
@@ -134,7 +139,8 @@ class SubwordBagModel:
             raw = self._raw(grams, sizes)[passages].sum(1) / lengths
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, owner, raw)
-            chosen = suspects[raw[suspects] >= 0.7 * worst[owner[suspects]]]
+            top = worst[owner[suspects]]
+            chosen = suspects[raw[suspects] >= top - 0.3 * np.abs(top)]
             hard = clean[np.argsort(-raw[clean], kind="stable")[:PASSAGES_A_ROUND // 2]]
             pick = np.concatenate([draw(chosen, PASSAGES_A_ROUND), hard, draw(clean, PASSAGES_A_ROUND // 2)])
         p = np.clip(self.scorer()(judged), 1e-12, 1 - 1e-12)
@@ -153,7 +159,7 @@ class SubwordBagModel:
         of_word = grams[used]
         size = sizes[used][:, None]
         word = self.vectors[of_word].sum(1) / size
-        length = (passages < n).sum(1)[:, None]
+        length = _length((passages < n).sum(1))[:, None]
         bag = word[back].sum(1) / length
         logits = bag @ self.softmax + self.bias
         logits -= logits.max(1, keepdims=True)
@@ -198,7 +204,7 @@ class SubwordBagModel:
                 if ws:
                     starts = np.arange(0, len(ws), PASSAGE_WORDS)
                     sums = np.add.reduceat(raw[at:at + len(ws)], starts)
-                    out[i] = (sums / np.minimum(PASSAGE_WORDS, len(ws) - starts)).max()
+                    out[i] = (sums / _length(len(ws) - starts)).max()
                     at += len(ws)
             return _sigmoid(slope * out + offset)
 
