@@ -55,8 +55,13 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def normalized_text(c: str | Column) -> Column:
+    """Lower case without surrounding white space of any kind."""
+    return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+
+
 def normalized_model(c: str | Column = "model") -> Column:
-    return F.lower(F.trim(col(c)))
+    return normalized_text(c)
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wearframe import config
 from wearframe.functions.columns import is_invalid_label, ratio
-from wearframe.operators import joins
 
 
 def distinct_lines(samples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def attach_labels(df: DataFrame, labels: DataFrame, on: str = "activity_id") ->
     """Left join to the activity dimension; an unknown id keeps its row with a
     NULL label. The dimension is broadcast when its size check allows."""
     dim = labels.select(F.col("activity_id").alias(on), "activity_label")
-    return df.join(joins.broadcast_if_small(dim), on, "left")
+    return df.join(dim, on, "left")
 
 
 def rows_per_subject(lines: DataFrame) -> DataFrame:

@@ -25,34 +25,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearframe import config
-from wearframe.functions.columns import ratio
-from wearframe.operators import joins
+from wearframe.functions.columns import normalized_text, ratio
 
 KEYS = ("subject_id", "session", "timestamp_s")
 EVAL_SPLITS = ("validation", "test")
 FEATURES_COL = "features"
 LABEL_COL = "label"
+#: Parts that training rows are dealt into before a fit.
+FIT_PARTITIONS = 64
 
 
 # Splits ----------------------------------------------------------------------
 
 def subject_splits(subjects: DataFrame) -> DataFrame:
-    """subject_id -> split, from ``split_group`` (case and blanks ignored)."""
-    return subjects.select("subject_id", F.lower(F.trim("split_group")).alias("split"))
+    """subject_id -> split, from ``split_group`` (case and white space ignored)."""
+    return subjects.select("subject_id", normalized_text("split_group").alias("split"))
 
 
 def assign_splits(model_table: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per model-table subject: its split (``excluded`` when the
     subject is unknown) and its number of rows."""
     rows = model_table.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows"))
-    joined = rows.join(joins.broadcast_if_small(subject_splits(subjects)), "subject_id", "left")
+    joined = rows.join(subject_splits(subjects), "subject_id", "left")
     return joined.select("subject_id", F.coalesce("split", F.lit("excluded")).alias("split"), "rows")
 
 
 def with_splits(model_table: DataFrame, subjects: DataFrame) -> DataFrame:
     """The model table with each row's split: a join to the per-person split
     table, so rows of one person always share a split."""
-    splits = joins.broadcast_if_small(subject_splits(subjects))
+    splits = subject_splits(subjects)
     return model_table.join(splits, "subject_id", "left").withColumn(
         "split", F.coalesce("split", F.lit("excluded")))
 
@@ -167,10 +168,17 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL, handleInvalid="error")
 
 
+def in_fixed_order(train: DataFrame) -> DataFrame:
+    """Deal rows by key and sort them within each part. Tree learners sample
+    by partition and position, so equal tables then give equal models however
+    their files are cut."""
+    return train.repartition(FIT_PARTITIONS, *KEYS).sortWithinPartitions(*KEYS, *sorted(set(train.columns) - set(KEYS)))
+
+
 def fit_regressor(train: DataFrame, name: str, features: Sequence[str] = config.MODEL_FEATURES,
                   target: str = config.REGRESSION_TARGET, seed: int = config.DEFAULTS.seed,
                   **params) -> PipelineModel:
-    rows = train.select(*features, F.col(target).cast("double").alias(target))
+    rows = in_fixed_order(train).select(*features, F.col(target).cast("double").alias(target))
     return Pipeline(stages=[assembler(features), regressor(name, target, seed, **params)]).fit(rows)
 
 
@@ -179,7 +187,7 @@ def fit_classifier(train: DataFrame, name: str, features: Sequence[str] = config
                    **params) -> PipelineModel:
     """Index the train classes, fit, and append the stage that maps class
     indices back to the original ids (as strings; ``score`` casts)."""
-    rows = train.select(*features, F.col(target).cast("string").alias("_target_text"))
+    rows = in_fixed_order(train).select(*features, F.col(target).cast("string").alias("_target_text"))
     indexer = StringIndexer(inputCol="_target_text", outputCol=LABEL_COL, stringOrderType="alphabetAsc").fit(rows)
     back = IndexToString(inputCol="_class_index", outputCol="_predicted_text", labels=indexer.labels)
     fitted = Pipeline(stages=[assembler(features), classifier(name, seed, **params)]).fit(indexer.transform(rows))

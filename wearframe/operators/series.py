@@ -102,9 +102,8 @@ def with_halo(df: DataFrame, order: str, width: int, back: int, ahead: int) -> D
     """Replicate rows into neighbouring blocks so frames reaching ``back``
     units before and ``ahead`` units after a row stay inside its block's
     partition. Adds ``_block`` (partition block) and ``_core`` (the row's own
-    block). Requires ``back`` and ``ahead`` below ``width``."""
-    if back >= width or ahead >= width:
-        raise ValueError("block width must exceed the frame reach")
+    block). Blocks are at least as wide as the frames reach."""
+    width = max(width, back + 1, ahead + 1)
     home = block_of(order, width)
     offset = F.col(order) - home * F.lit(width)
     targets = F.array(

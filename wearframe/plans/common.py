@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearframe.sources import sinks
 
 
 def report(spark: SparkSession, data_dir: str, name: str, df: DataFrame, order_by) -> DataFrame:
-    """Write ``df`` as a headed CSV report and return the stored report, read
-    back with the same schema (so the result is not computed twice)."""
-    path = sinks.output_path(spark, data_dir, f"reports/{name}")
-    sinks.write_report(df, path, order_by)
-    return spark.read.schema(df.schema).option("header", True).csv(path)
+    """Write ``df`` as a headed CSV report and return its rows. They are
+    computed once, into a table under the shared checkpoint folder, so text
+    that CSV cannot hold exactly comes back as it was."""
+    df = sinks.checkpoint(df)
+    sinks.write_report(df, sinks.output_path(spark, data_dir, f"reports/{name}"), order_by)
+    return df
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str, df: DataFrame, sort_by=None) -> DataFrame:
-    """Replace a Parquet table and return it read back."""
-    path = sinks.output_path(spark, data_dir, name)
+    """Write a Parquet table to a folder of its own and return it read back.
+    A later run writes beside it, so results returned earlier stay readable."""
+    path = f"{sinks.output_path(spark, data_dir, name)}/{uuid.uuid4().hex}"
     sinks.write_table(df, path, sort_by)
     return spark.read.parquet(path)

@@ -33,7 +33,7 @@ def model_table(spark: SparkSession, data_dir: str, settings: config.Settings =
     """Build and store the model table; return it read back."""
     table = features.build_model_table(pi.interim_frame(spark, data_dir, settings), settings)
     name = pi.interim_name(settings).replace("interim", "model_table")
-    return stored_table(spark, data_dir, name, table, sort_by=["subject_id", "session", "timestamp_s"])
+    return stored_table(spark, data_dir, name, table)
 
 
 def split_rows(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:

@@ -60,7 +60,8 @@ def write_report(df: DataFrame, path: str, order_by: list | tuple | None = None)
     df = df.repartition(1)
     if order_by:
         df = df.sortWithinPartitions(*order_by)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
