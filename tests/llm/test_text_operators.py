@@ -205,6 +205,16 @@ def test_classifiers_learn_held_out_texts():
     assert quality.AttentionModel().fit([], np.zeros(0)).scorer()(["x"]).tolist() == [1.0]
 
 
+def test_toxicity_reads_long_words_to_their_end():
+    rng = random.Random(4)
+    # Made-up insults and harmless words.
+    texts = [" ".join(random_words(rng, 9) + [("blorgface", "sunflower")[i % 2]]) for i in range(600)]
+    score = toxicity.SubwordBagModel().fit(texts, np.arange(600) % 2 == 0).scorer()
+    for start in ("one_two_three_four_five_six_", "这是一个没有空格的长句子", "donaudampfschifffahrts"):
+        rude, kind = score([start + "blorgface", start + "sunflower"])
+        assert rude > 0.5 > kind, start
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_components(none).count() == 0

@@ -3,8 +3,10 @@
 A word is the mean of the vectors of its character n-grams, a passage is the
 mean of its words (in a very short one, missing words count as neutral), and a linear softmax judges the passage. Vectors and softmax
 are trained together. Misspelled insults share most n-grams with the ones seen
-in training, so they score alike. One insult in a long text is enough: a
-document counts as its worst passage.
+in training, so they score alike. Runs of letters that are much longer than a
+word (compounds, words joined by underscores, clauses in scripts without spaces)
+are cut into overlapping pieces that each count as a word. One insult in a long
+text is enough: a document counts as its worst passage.
 
 Defined results for odd input: null and empty texts, and those without a word,
 get the score of an empty passage; repeated rows get equal scores; without
@@ -15,7 +17,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,8 +33,9 @@ PASSAGE_WORDS = 12
 BUCKETS = 1 << 16
 DIMENSIONS = 12
 GRAM_LENGTHS = (3, 4, 5, 6, 7)
-#: N-grams counted in one word; longer words are mostly links and codes.
-WORD_GRAMS = 48
+#: Longer words are cut into pieces of so many bytes, each starting in the
+#: middle of the one before, so every n-gram is whole in one of them.
+PIECE_BYTES = 24
 #: N-grams in fewer training documents say more about those documents than
 #: about toxicity, and stay zero.
 LEAST_DOCUMENTS = 4
@@ -42,12 +47,60 @@ CACHED_WORDS = 400_000
 _WORD = re.compile(r"\w+")
 
 
-def word_buckets(word: str) -> list[int]:
-    """Buckets of a word's character n-grams, those at its start first. Bucket
-    0 is kept free for padding."""
-    code = f"<{word}>".encode()
-    grams = [code[i:i + n] for i in range(len(code)) for n in GRAM_LENGTHS if i + n <= len(code)] or [code]
-    return [zlib.crc32(g) % (BUCKETS - 1) + 1 for g in grams[:WORD_GRAMS]]
+def word_pieces(word: str) -> list[bytes]:
+    """The word with its ends marked, in pieces if it is long."""
+    code = f"<{word}>".encode("utf-8", "surrogatepass")
+    if len(code) <= PIECE_BYTES:
+        return [code]
+    step = PIECE_BYTES // 2
+    return [code[i:i + PIECE_BYTES] for i in range(0, len(code) - step, step)]
+
+
+def piece_buckets(code: bytes) -> list[int]:
+    """Buckets of all character n-grams of a piece. Bucket 0 is kept free for
+    padding."""
+    grams = [code[i:i + n] for n in GRAM_LENGTHS for i in range(len(code) - n + 1)]
+    return [zlib.crc32(g) % (BUCKETS - 1) + 1 for g in grams]
+
+
+def _members(starts: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Where the members of some groups stand in an array that holds group
+    after group."""
+    n = sizes[groups]
+    return np.repeat(starts[groups] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def split_texts(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of some texts, the words of all texts as positions
+    in that list, and where each text starts and ends among them."""
+    found = [_WORD.findall(t.lower()) if t else [] for t in texts]
+    code, unique = pd.factorize(np.array([w for ws in found for w in ws], dtype=object))
+    ends = np.cumsum([0, *map(len, found)])
+    pieces = list(map(word_pieces, unique))
+    sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+    if len(sizes) and sizes.max() > 1:
+        ends = np.concatenate([[0], np.cumsum(sizes[code])])[ends]
+        code = _members(np.cumsum(sizes) - sizes, sizes, code)
+    return list(chain.from_iterable(pieces)), code, ends
+
+
+class WordGrams:
+    """The n-gram buckets of many words, one word after another. The last word
+    is padding."""
+
+    def __init__(self, words: list[bytes]):
+        buckets, sizes = array("H"), []
+        for w in words:
+            found = piece_buckets(w)
+            buckets.extend(found)
+            sizes.append(len(found))
+        buckets.append(0)
+        self.buckets = np.frombuffer(buckets, dtype=np.uint16)
+        self.sizes = np.array([*sizes, 1])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        return self.buckets[_members(self.starts, self.sizes, words)]
 
 
 def _sigmoid(x):
@@ -98,20 +151,14 @@ class SubwordBagModel:
         apart = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), dtype=bool)
         judged, answers = [t for t, a in zip(texts, apart) if a] or texts, toxic[apart] if apart.any() else toxic
         texts, toxic = [t for t, a in zip(texts, apart) if not a], toxic[~apart]
-        words = [_WORD.findall(t.lower()) for t in texts]
-        code, unique = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
-        grams = np.zeros((len(unique) + 1, WORD_GRAMS), dtype=np.int32)  # the last row is padding
-        for i, w in enumerate(unique):
-            found = word_buckets(w)
-            grams[i, :len(found)] = found
-        ends = np.cumsum([0, *map(len, words)])
+        unique, code, ends = split_texts(texts)
+        grams = WordGrams(unique)
         documents = np.zeros(BUCKETS, dtype=np.int32)
         for a, b in zip(ends[:-1], ends[1:]):
-            documents[np.unique(grams[np.unique(code[a:b])])] += 1
+            documents[np.unique(grams.of(np.unique(code[a:b])))] += 1
         rare = documents < LEAST_DOCUMENTS
         self.vectors[rare] = 0
-        sizes = np.maximum((grams > 0).sum(1), 1)
-        grams[rare[grams]] = 0
+        grams.buckets[rare[grams.buckets]] = 0
         passages, owner = [], []
         for d, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
             for i in range(a, b, PASSAGE_WORDS):
@@ -133,10 +180,10 @@ class SubwordBagModel:
         for _ in range(rounds):
             pick = self.rng.permutation(pick)
             for i in range(0, len(pick), 256):
-                self._step(grams, sizes, passages[pick[i:i + 256]], label[pick[i:i + 256]], squares)
+                self._step(grams, passages[pick[i:i + 256]], label[pick[i:i + 256]], squares)
             # Of a toxic document only the passages that look worst are toxic;
             # of the clean ones those that look worst teach most.
-            raw = self._raw(grams, sizes)[passages].sum(1) / lengths
+            raw = self._raw(grams)[passages].sum(1) / lengths
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, owner, raw)
             top = worst[owner[suspects]]
@@ -147,18 +194,19 @@ class SubwordBagModel:
         self.calibration = logistic_fit(np.log(p / (1 - p)), answers)
         return self
 
-    def _raw(self, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _raw(self, grams: WordGrams) -> np.ndarray:
         """Each word's share in the difference of the two softmax inputs."""
         by_bucket = self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])
-        return by_bucket[grams].sum(1) / sizes
+        return np.add.reduceat(by_bucket[grams.buckets], grams.starts) / grams.sizes
 
-    def _step(self, grams, sizes, passages, label, squares, rate=0.2):
-        n = len(grams) - 1
+    def _step(self, grams, passages, label, squares, rate=0.2):
+        n = len(grams.sizes) - 1
         used, back = np.unique(passages, return_inverse=True)
         back = back.reshape(passages.shape)
-        of_word = grams[used]
-        size = sizes[used][:, None]
-        word = self.vectors[of_word].sum(1) / size
+        of_word = grams.of(used)
+        sizes = grams.sizes[used]
+        size = sizes[:, None]
+        word = np.add.reduceat(self.vectors[of_word], np.cumsum(sizes) - sizes) / size
         length = _length((passages < n).sum(1))[:, None]
         bag = word[back].sum(1) / length
         logits = bag @ self.softmax + self.bias
@@ -171,7 +219,7 @@ class SubwordBagModel:
         if used[-1] == n:
             to_word[-1] = 0
         buckets, where = np.unique(of_word, return_inverse=True)
-        to_vector = _sum_by(where.ravel(), np.repeat(to_word, of_word.shape[1], axis=0), len(buckets))
+        to_vector = _sum_by(where, np.repeat(to_word, sizes, axis=0), len(buckets))
         squares[0][buckets] += (to_vector ** 2).mean(1, keepdims=True)
         moved = rate * to_vector / np.sqrt(squares[0][buckets])
         moved[buckets == 0] = 0
@@ -184,28 +232,25 @@ class SubwordBagModel:
         """A function from whole texts to probabilities that remembers words."""
         by_bucket = (self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])).tolist()
         slope, offset = self.calibration
-        cache: dict[str, float] = {}
+        cache: dict[bytes, float] = {}
 
         def score(texts: list[str | None]) -> np.ndarray:
             if self.constant is not None:
                 return np.full(len(texts), self.constant)
-            words = [_WORD.findall(t.lower()) if t else [] for t in texts]
-            code, unique = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
+            unique, code, ends = split_texts(texts)
             if len(cache) > CACHED_WORDS:
                 cache.clear()
             for w in unique:
                 if w not in cache:
-                    found = word_buckets(w)
+                    found = piece_buckets(w)
                     cache[w] = sum(map(by_bucket.__getitem__, found)) / len(found)
             raw = np.array([cache[w] for w in unique])[code] if len(code) else np.zeros(0)
             out = np.zeros(len(texts))
-            at = 0
-            for i, ws in enumerate(words):
-                if ws:
-                    starts = np.arange(0, len(ws), PASSAGE_WORDS)
-                    sums = np.add.reduceat(raw[at:at + len(ws)], starts)
-                    out[i] = (sums / _length(len(ws) - starts)).max()
-                    at += len(ws)
+            for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+                if b > a:
+                    starts = np.arange(0, b - a, PASSAGE_WORDS)
+                    sums = np.add.reduceat(raw[a:b], starts)
+                    out[i] = (sums / _length(b - a - starts)).max()
             return _sigmoid(slope * out + offset)
 
         return score
