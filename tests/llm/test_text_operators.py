@@ -215,6 +215,15 @@ def test_toxicity_reads_long_words_to_their_end():
         assert rude > 0.5 > kind, start
 
 
+def test_toxicity_does_not_depend_on_where_a_phrase_stands():
+    rng = random.Random(6)
+    # Made-up insults and harmless words.
+    texts = [" ".join(random_words(rng, 9) + [("blorgface", "sunflower")[i % 2]] * 3) for i in range(600)]
+    score = toxicity.SubwordBagModel().fit(texts, np.arange(600) % 2 == 0).scorer()
+    scores = score([" ".join(["w1"] * n + ["blorgface"] * 4 + ["w1"] * (40 - n)) for n in range(41)])
+    assert np.ptp(scores) < 1e-9
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_components(none).count() == 0

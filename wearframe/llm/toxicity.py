@@ -6,7 +6,7 @@ are trained together. Misspelled insults share most n-grams with the ones seen
 in training, so they score alike. Runs of letters that are much longer than a
 word (compounds, words joined by underscores, clauses in scripts without spaces)
 are cut into overlapping pieces that each count as a word. One insult in a long
-text is enough: a document counts as its worst passage.
+text is enough: a document counts as its worst passage, wherever that starts.
 
 Defined results for odd input: null and empty texts, and those without a word,
 get the score of an empty passage; repeated rows get equal scores; without
@@ -248,9 +248,9 @@ class SubwordBagModel:
             out = np.zeros(len(texts))
             for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
                 if b > a:
-                    starts = np.arange(0, b - a, PASSAGE_WORDS)
-                    sums = np.add.reduceat(raw[a:b], starts)
-                    out[i] = (sums / _length(b - a - starts)).max()
+                    n = min(b - a, PASSAGE_WORDS)
+                    total = np.cumsum(np.append(0.0, raw[a:b]))
+                    out[i] = (total[n:] - total[:-n]).max() / _length(n)
             return _sigmoid(slope * out + offset)
 
         return score
