@@ -113,6 +113,19 @@ def test_personal_data(spark):
     assert masked[0].digest == "x" and masked[3].text == "7" * 50_000
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from public documentation and made-up reference codes.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    texts = [f"{german} BIC: COBADEFF", f"IBAN {german} {british} 77 {norwegian} X", f"REF DE12 3456 {german} OK",
+             f"AB12 3456 7890 {norwegian}", f"{german[:-1]}1 BIC", f"{german}00"]
+    docs = make_docs(spark, texts)
+    rows = docs.select("text", personal_data.personal_spans(docs.text).alias("s")).orderBy("doc_id").collect()
+    found = [[r.text[s.start:s.end] for s in r.s if s.kind == "iban"] for r in rows]
+    assert found == [[german], [german, british, norwegian], [german], [norwegian], [], []]
+    masked = personal_data.mask_personal_data(docs).orderBy("doc_id").first().text
+    assert masked == "[IBAN] BIC: COBADEFF"
+
+
 def test_packing_round_trip(spark, corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer

@@ -26,6 +26,18 @@ CONTEXT_CHARS = 48
 #: Spans of a kind that needs context count from this score on.
 MIN_SCORE = 0.5
 
+#: Characters in a bank account number, and the countries whose numbers have
+#: so many (ISO 13616, with the countries that use the format unregistered).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                 for length, countries in IBAN_LENGTHS.items())
 _OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -70,7 +82,10 @@ def _mod_97(match: Column) -> Column:
 @dataclass(frozen=True)
 class Kind:
     """``hint``: a cheap test that a text with such a span always passes.
-    ``always``: valid spans count whatever their score."""
+    ``always``: valid spans count whatever their score. ``taken``: when given,
+    the pattern looks ahead for the span, its first group, and takes up so many
+    characters itself; the search goes on behind them, so a candidate that turns
+    out invalid hides no other."""
 
     name: str
     pattern: str
@@ -79,6 +94,7 @@ class Kind:
     score: float
     context: str
     always: bool = True
+    taken: int | None = None
 
 
 KINDS = (
@@ -89,8 +105,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _luhn, 0.8, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
-         _mod_97, 0.8, "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}", "[A-Z]{2}[0-9]{2}",
+         _mod_97, 0.8, "iban|account|bank|konto|compte|cuenta", taken=2),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-",
          lambda m: F.lit(True), 0.3, "ssn|social security|tax id", always=False),
 )
@@ -101,7 +117,7 @@ _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
 def _spans_of(text: Column, kind: Kind) -> Column:
-    """Valid leftmost non-overlapping matches of one kind. Matches and the
+    """Valid matches of one kind from left to right. Matches and the
     gaps between them alternate, so running lengths give the offsets."""
 
     def place(acc: Column, pair: Column) -> Column:
@@ -114,7 +130,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         if not kind.always:
             keep = keep & (score >= MIN_SCORE)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"),
+        return F.struct((end if kind.taken is None else start + kind.taken).alias("at"),
                         F.when(keep, F.concat(acc["spans"], F.array(span.cast(_SPAN)))).otherwise(acc["spans"])
                         .alias("spans"))
 
@@ -126,7 +142,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
         start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
         return F.when(F.size(matches) > 0, F.aggregate(pairs, start, place, lambda a: a["spans"])).otherwise(empty)
 
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0 if kind.taken is None else 1))
     return F.when(text.rlike(kind.hint), _let(found, positions)).otherwise(empty)
 
 
