@@ -38,7 +38,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write each byte as one printable character:
     printable bytes as themselves, the others as code points from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -47,9 +47,20 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+def load_encoder(path: str, specials_in_text: bool = True) -> Callable[[str], np.ndarray]:
     """A function from text to token ids for a tokenizer file. A plain
-    byte-level vocabulary runs on the faster of two equivalent encoders."""
+    byte-level vocabulary runs on the faster of two equivalent encoders; it
+    gives up on about a million white-space characters in a row, and such texts
+    go to the other. With ``specials_in_text`` the string of a special token
+    stands for that token, otherwise it is ordinary text."""
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_file(path)
+    exact.encode_special_tokens = not specials_in_text
+
+    def encode_exactly(text: str) -> np.ndarray:
+        return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
@@ -65,14 +76,19 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     if plain:
         import tiktoken
 
-        to_byte = _byte_of_character()
+        to_byte = byte_of_character()
         ranks = {bytes(to_byte[c] for c in t): i for t, i in vocab.items() if t not in specials}
         fast = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
-        return lambda text: np.asarray(fast.encode_to_numpy(text, allowed_special="all"), dtype="<u4")
-    from tokenizers import Tokenizer
+        special = {"allowed_special": "all"} if specials_in_text else {"disallowed_special": ()}
 
-    exact = Tokenizer.from_file(path)
-    return lambda text: np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        def encode(text: str) -> np.ndarray:
+            try:
+                return np.asarray(fast.encode_to_numpy(text, **special), dtype="<u4")
+            except ValueError:
+                return encode_exactly(text)
+
+        return encode
+    return encode_exactly
 
 
 class OpenWindows:
