@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wearframe.llm.batches import in_blocks, narrow, widen
 from wearframe.llm.packing import byte_of_character, load_encoder
 from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
@@ -120,15 +121,6 @@ def _token_ids(texts: list[str | None], vocabularies: list[Vocabulary]) -> list[
     return coded
 
 
-def _narrow(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs."""
-    return values.astype(np.min_scalar_type(int(values.max())) if len(values) else np.uint8).tobytes()
-
-
-def _widen(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"<u{len(data) // n}").astype(np.int64) if n else np.zeros(0, dtype=np.int64)
-
-
 def _per_document(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of the given sizes."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
@@ -193,18 +185,10 @@ def align_block(texts: list[str | None], first: Vocabulary, second: Vocabulary)
     return {
         "n_a": n_a, "n_b": n_b, "n_groups": _per_document(a_ends_group, n_a), "n_links": _per_document(uses, entries),
         "groups": _group_texts(a_ids, b_ids, a_ends_group, b_ends_group, n_a + n_b),
-        "pairs": pairs // width << 32 | pairs % width, "holders": holders, "entries": entries, "at": _narrow(at), "uses": _narrow(uses),
+        "pairs": pairs // width << 32 | pairs % width, "holders": holders, "entries": entries, "at": narrow(at), "uses": narrow(uses),
     }
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a column ``size`` so that each holds about ``block_bytes``."""
-    for batch in batches:
-        before = np.cumsum(batch.column("size").to_numpy()) // block_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows]
-        yield from (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
-
-
 def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str,
                      shown: Callable[[Column], Column] = lambda groups: groups,
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -220,7 +204,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str,
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_level_vocabulary(byte_level), piece_vocabulary(pieces)
         base = TaskContext.get().partitionId() << 32
-        for n, batch in enumerate(_in_blocks(batches, block_bytes)):
+        for n, batch in enumerate(in_blocks(batches, block_bytes)):
             found = align_block(batch.column("text").to_pylist(), first, second)
             row = {"block": base + n, "doc_id": batch.column("doc_id").to_pylist(), **found}
             yield pa.RecordBatch.from_pydict({k: [v] for k, v in row.items()}, schema=_BLOCK)
@@ -231,15 +215,14 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str,
                 value = lambda name: row.column(name)[0]
                 entries = value("entries").values.to_numpy()
                 n = int(entries.sum())
-                at, uses = _widen(value("at").as_py(), n), _widen(value("uses").as_py(), n)
+                at, uses = widen(value("at").as_py(), n), widen(value("uses").as_py(), n)
                 counts = value("counts").values.to_numpy() if n else np.zeros(0, dtype=np.int64)
                 yield pa.RecordBatch.from_pydict({
                     **{c: value(c).values for c in ("doc_id", *_COUNTS, "groups")},
                     "n_best": _per_document(uses * (counts[at] < 0), entries),
                     "count_sum": _per_document(uses * np.abs(counts[at]), entries)}, schema=_DOCUMENT)
 
-    texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
-    blocks = checkpoint(texts.mapInArrow(align, from_arrow_schema(_BLOCK)).withColumn("groups", F.transform("groups", shown)))
+    blocks = checkpoint(docs.select("doc_id", "text").mapInArrow(align, from_arrow_schema(_BLOCK)).withColumn("groups", F.transform("groups", shown)))
     held = blocks.select("block", F.explode(F.arrays_zip("pairs", "holders")).alias("p")).select(
         "block", F.col("p.pairs").alias("pair"), F.col("p.holders").alias("holders"))
     counts = held.groupBy("pair").agg(F.sum("holders").alias("n"))
