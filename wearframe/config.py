@@ -89,6 +89,10 @@ class Settings:
     # long recording never lands in one task.
     block_s: int = 3600
     signals: tuple[str, ...] = field(default=SIGNALS)
+    # The table of sample lines that a job starts from.
+    samples: str = "sensor_samples"
 
 
 DEFAULTS = Settings()
+#: The longer recordings that models are fitted and judged on.
+STUDY = Settings(samples="study_samples")

@@ -130,7 +130,7 @@ def conformal_margin(scored: DataFrame, coverage: float = config.DEFAULTS.covera
     """Per model over its validation rows: n, k and the k-th smallest absolute
     residual (+Infinity when k > n). Exact, without ranking all residuals."""
     res = scored.where(F.col("split") == "validation").withColumn("r", F.abs(F.col("e")))
-    target = order_stats.Target("margin", min(1.0, float(coverage)), lambda n: conformal_rank(n, coverage))
+    target = order_stats.Target("margin", lambda n: conformal_rank(n, coverage))
     stats = order_stats.order_statistics(res, list(by), "r", [target])
     k = conformal_rank(F.col("n"), coverage)
     return stats.select(

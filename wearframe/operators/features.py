@@ -152,18 +152,24 @@ def lag_features_by_rows(df: DataFrame, signals=config.SIGNALS, lags=config.DEFA
 
 def build_model_table(interim: DataFrame, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Interim row + 49 derived features + both targets, keeping only rows
-    with every feature and the 30-second target present. All frames share one
-    partitioning and ordering, so they plan as a single shuffle and sort."""
+    with every feature and the 30-second target present."""
+    return with_model_inputs(interim, {config.REGRESSION_TARGET: settings.horizon_s}, settings).dropna(
+        subset=[config.REGRESSION_TARGET])
+
+
+def with_model_inputs(interim: DataFrame, targets: dict[str, int],
+                      settings: config.Settings = config.DEFAULTS) -> DataFrame:
+    """Interim rows whose model inputs are all present, with the activity as a
+    target and the heart rate so many seconds later for each of ``targets``,
+    NULL where it is unknown. All frames share one partitioning and ordering, so
+    they plan as a single shuffle and sort."""
     signals = settings.signals
     exprs = feature_columns(signals, settings.lags_s, settings.windows_s, settings.delta_window_s)
-    exprs[config.REGRESSION_TARGET] = value_at("heart_rate_bpm", settings.horizon_s)
+    derived = list(exprs)
+    exprs |= {name: value_at("heart_rate_bpm", horizon) for name, horizon in targets.items()}
     back = max(max(settings.lags_s), max(settings.windows_s) - 1, settings.delta_window_s - 1)
-    framed = _framed(interim, exprs, back, settings.horizon_s, settings.block_s)
+    framed = _framed(interim, exprs, back, max(targets.values()), settings.block_s)
     framed = framed.withColumn(config.CLASS_TARGET, F.col("activity_id"))
-    derived = [c for c in exprs if c != config.REGRESSION_TARGET]
-    essential = [*signals, *derived, config.REGRESSION_TARGET, config.CLASS_TARGET]
-    complete = framed.dropna(subset=essential)
+    complete = framed.dropna(subset=[*signals, *derived, config.CLASS_TARGET])
     extra_signals = [c for c in signals if c not in config.INTERIM_COLUMNS]
-    return complete.select(
-        *config.INTERIM_COLUMNS, *extra_signals, config.REGRESSION_TARGET, config.CLASS_TARGET, *derived
-    )
+    return complete.select(*config.INTERIM_COLUMNS, *extra_signals, *targets, config.CLASS_TARGET, *derived)

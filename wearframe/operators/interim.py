@@ -30,24 +30,23 @@ def forward_fill(
     return filled.withColumn(column, F.col("_filled")).drop("_filled")
 
 
-def kept_activity_ids(
-    distinct: DataFrame,
+def build_interim(
+    protocol_lines: DataFrame,
     labels: DataFrame,
-    min_subjects: int,
-    min_rows: int,
+    settings: config.Settings = config.DEFAULTS,
 ) -> DataFrame:
-    counts = distinct.groupBy("subject_id", "activity_id").agg(F.count(F.lit(1)).alias("n"))
-    support = audit.support_from_counts(counts, labels)
-    return audit.select_activities(support, min_subjects, min_rows).select("activity_id")
+    """The twelve-column one-second table from raw protocol lines."""
+    return interim_and_kept(protocol_lines, labels, settings)[0]
 
 
-def build_interim(
+def interim_and_kept(
     protocol_lines: DataFrame,
     labels: DataFrame,
     settings: config.Settings = config.DEFAULTS,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """The twelve-column one-second table from raw protocol lines (copies of a
-    line may be present; each line counts once).
+    line may be present; each line counts once), and the ids of the activities
+    that were kept.
 
     The lines are read and shuffled once, into per-second partial sums that
     are checkpointed; everything after works on that small table."""
@@ -64,4 +63,4 @@ def build_interim(
     supported = per_second.join(kept, "activity_id", "left_semi")
     filled = forward_fill(supported, "heart_rate_bpm", block_s=settings.block_s)
     labelled = audit.attach_labels(filled, labels)
-    return labelled.select(*config.INTERIM_COLUMNS)
+    return labelled.select(*config.INTERIM_COLUMNS), kept

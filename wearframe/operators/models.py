@@ -31,8 +31,8 @@ KEYS = ("subject_id", "session", "timestamp_s")
 EVAL_SPLITS = ("validation", "test")
 FEATURES_COL = "features"
 LABEL_COL = "label"
-#: Parts that training rows are dealt into before a fit.
-FIT_PARTITIONS = 64
+#: Training rows are dealt into parts of about this many before a fit.
+FIT_PART_ROWS = 100_000
 
 
 # Splits ----------------------------------------------------------------------
@@ -126,7 +126,7 @@ CLASSIFIERS = ("logistic", "shallow_tree", "random_forest", "boosted_trees")
 # Default settings of each learner (MLlib's own defaults are small).
 REGRESSOR_PARAMS = {
     "linear": {"regParam": 1e-3, "elasticNetParam": 0.0, "maxIter": 100},
-    "boosted_trees": {"maxIter": 60, "maxDepth": 5, "stepSize": 0.1, "minInstancesPerNode": 5},
+    "boosted_trees": {"maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 5},
     "random_forest": {"numTrees": 60, "maxDepth": 10, "minInstancesPerNode": 5},
 }
 CLASSIFIER_PARAMS = {
@@ -172,7 +172,8 @@ def in_fixed_order(train: DataFrame) -> DataFrame:
     """Deal rows by key and sort them within each part. Tree learners sample
     by partition and position, so equal tables then give equal models however
     their files are cut."""
-    return train.repartition(FIT_PARTITIONS, *KEYS).sortWithinPartitions(*KEYS, *sorted(set(train.columns) - set(KEYS)))
+    parts = train.count() // FIT_PART_ROWS + 1
+    return train.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, *sorted(set(train.columns) - set(KEYS)))
 
 
 def fit_regressor(train: DataFrame, name: str, features: Sequence[str] = config.MODEL_FEATURES,

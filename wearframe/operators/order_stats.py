@@ -1,12 +1,8 @@
 """Exact order statistics per group without sorting a whole group in one task.
 
-For each requested rank k of a group, an approximate quantile sketch
-(``percentile_approx``) gives a narrow value bracket that must contain the
-k-th smallest value. One pass counts the values below the bracket and up to
-its top, which proves the bracket right; only the few values inside it are
-then ranked. If a bracket fails the proof (the sketch is outside its error
-bound), that request falls back to ranking the whole group, so the answer is
-always exact.
+Equal values are counted first, so ties of any number are one row. Running totals
+over ranges of the values then say how many values lie at or below each one, and
+the k-th smallest is the first whose total reaches k.
 """
 
 from __future__ import annotations
@@ -14,22 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
-# Half-width of each bracket, as a share of the group, comfortably above the
-# sketch's rank error of 1 / SKETCH_ACCURACY.
-BRACKET = 5.0 / SKETCH_ACCURACY
+from wearframe.operators.series import running_totals
 
 
 @dataclass(frozen=True)
 class Target:
     """A requested order statistic: ``rank(n)`` is its 1-based rank in a group
-    of ``n`` values, and ``share`` the approximate rank / n."""
+    of ``n`` values."""
 
     name: str
-    share: float
     rank: Callable[[Column], Column]
 
 
@@ -37,52 +29,14 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str, targets
     """One row per group: keys, ``n`` and one column per target holding the
     value of that rank (NULL if the rank is outside 1..n)."""
     keys = list(keys)
-    vals = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    shares = []
-    for t in targets:
-        shares += [max(0.0, t.share - BRACKET), min(1.0, t.share + BRACKET)]
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", shares, SKETCH_ACCURACY).alias("_sk"),
-    )
-    requests = sketch.select(
-        *keys, "n",
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(t.name).alias("name"),
-                t.rank(F.col("n")).cast("long").alias("k"),
-                F.col("_sk")[2 * i].alias("lo"),
-                F.col("_sk")[2 * i + 1].alias("hi"),
-            )
-            for i, t in enumerate(targets)
-        ])).alias("_r"),
-    ).select(*keys, "n", "_r.*")
-    checked = (
-        vals.join(requests, keys)
-        .groupBy(*keys, "name")
-        .agg(
-            F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-            F.count_if(F.col("_v") <= F.col("hi")).alias("upto"),
-        )
-    )
-    ok = (F.col("below") < F.col("k")) & (F.col("k") <= F.col("upto"))
-    bounds = requests.join(checked, [*keys, "name"], "left").select(
-        *keys, "n", "name", "k",
-        F.when(ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-    )
-    inside = vals.join(bounds.where((F.col("k") >= 1) & (F.col("k") <= F.col("n"))), keys).where(
-        (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
-    )
-    w = Window.partitionBy(*keys, "name").orderBy("_v")
-    picked = (
-        inside.withColumn("_rank", F.row_number().over(w) + F.col("below"))
-        .where(F.col("_rank") == F.col("k"))
-        .select(*keys, "name", F.col("_v").alias("value"))
-    )
-    wide = picked.groupBy(*keys).pivot("name", [t.name for t in targets]).agg(F.first("value"))
-    return sketch.select(*keys, "n").join(wide, keys, "left")
+    counted = (values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    placed = running_totals(counted, keys, "_v", ["_n"])
+    sizes = placed.groupBy(*keys).agg(F.sum("_n").alias("n"))
+    upto, below = F.col("_n_upto"), F.col("_n_upto") - F.col("_n")
+    picked = [F.max(F.when((below < t.rank(F.col("n"))) & (t.rank(F.col("n")) <= upto), F.col("_v"))).alias(t.name)
+              for t in targets]
+    return placed.join(sizes, keys).groupBy(*keys, "n").agg(*picked)
 
 
 def interpolated_quantiles(values: DataFrame, keys: Sequence[str], value: str,
@@ -91,8 +45,8 @@ def interpolated_quantiles(values: DataFrame, keys: Sequence[str], value: str,
     position q(n-1) (0-based), exact. One column per entry of ``probs``."""
     targets = []
     for name, q in probs.items():
-        targets.append(Target(f"{name}__lo", q, lambda n, q=q: F.floor(F.lit(q) * (n - 1)) + 1))
-        targets.append(Target(f"{name}__hi", q, lambda n, q=q: F.ceil(F.lit(q) * (n - 1)) + 1))
+        targets.append(Target(f"{name}__lo", lambda n, q=q: F.floor(F.lit(q) * (n - 1)) + 1))
+        targets.append(Target(f"{name}__hi", lambda n, q=q: F.ceil(F.lit(q) * (n - 1)) + 1))
     stats = order_statistics(values, keys, value, targets)
     out = []
     for name, q in probs.items():

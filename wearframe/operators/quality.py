@@ -94,6 +94,20 @@ def report_of(spark: SparkSession, counts: dict[str, DataFrame | int]) -> DataFr
     return out.select("r.*")
 
 
+def interim_report(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """The five checks of a stored one-second table, run once; ``kept`` holds
+    the activity ids it may have."""
+    spark = stored.sparkSession
+    report = report_of(spark, {
+        "schema": schema_violations(stored.schema),
+        "unique_key": unique_key_violations(stored),
+        "time_order": stored_order_violations(stored),
+        "label_domain": label_domain_violations(stored, kept),
+        "fill_complete": fill_violations(stored),
+    })
+    return spark.createDataFrame(report.collect(), CHECK_SCHEMA)
+
+
 def enforce(report: DataFrame, strict: Sequence[str] = STRICT_CHECKS) -> DataFrame:
     """Fail when a strict check did not pass; return the (small) report."""
     failed = [r["check"] for r in report.where(~F.col("passed") & F.col("check").isin(list(strict))).collect()]

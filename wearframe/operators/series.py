@@ -8,6 +8,7 @@ into fixed blocks of its ordering column and work per (series, block):
   a window inside each block plus a carry from a small per-block table.
 * ``previous_value`` - the value on the preceding row, with the first row of
   a block reading the last row of the nearest earlier non-empty block.
+* ``running_totals`` - counts up to each value, over ranges of the values.
 * ``with_halo`` - replicates the few rows near block edges into the
   neighbouring block, so bounded range frames (look back ``back`` units,
   ahead ``ahead`` units) see every row they need; keep ``_core`` rows after.
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearframe.sources.sinks import checkpoint
+
 BLOCK = "_block"
 CORE = "_core"
 
@@ -71,6 +74,25 @@ def prefix_scan(
     return scanned.withColumn(out, result).drop(BLOCK, "_local", "_carry")
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``<count>_upto`` for each of ``counts``: its sum over the rows of the
+    same ``keys`` with an ``order`` up to this row's.
+
+    Rows are dealt into ranges of (keys, order) and stored once with their range.
+    Each range adds up its own rows and starts from the total of the ranges
+    before it, so a group of any size is spread over many tasks. ``order`` must
+    be unique within its keys."""
+    keys = list(keys)
+    ranged = checkpoint(df.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id()))
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.groupBy(*keys, BLOCK).agg(*[F.sum(c).alias(c) for c in counts])
+    starts = totals.select(*keys, BLOCK, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in counts])
+    local = ranged.withColumns({f"{c}_upto": F.sum(c).over(within) for c in counts})
+    return local.join(starts, [*keys, BLOCK]).select(
+        *df.columns, *[(F.col(f"{c}_upto") + F.col(f"{c}_before")).alias(f"{c}_upto") for c in counts])
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearframe import config
 from wearframe.functions.columns import DECIMAL_PATTERN, RECORDING_FILE_PATTERN
 from wearframe.operators import timing
+from wearframe.operators.copies import copied_files
 from wearframe.plans.common import report, stored_table
 from wearframe.sources import ingest, inventory, raw_text, sinks, tables
 
@@ -88,6 +89,23 @@ def incremental_ingest(spark: SparkSession, data_dir: str, files_per_batch: int
     return stored.select(*INGEST_COLUMNS)
 
 
+COPIED_RECORDINGS_SQL = r"""
+WITH c AS (SELECT DISTINCT file_name, trim(regexp_replace(line, '[ \t\r\n]+', ' ', 'g'), ' ') AS content FROM raw_lines),
+l AS (SELECT * FROM c WHERE content <> ''),
+n AS (SELECT file_name, COUNT(*) AS lines FROM l GROUP BY file_name),
+s AS (SELECT a.file_name AS file_a, b.file_name AS file_b, COUNT(*) AS shared_lines
+      FROM l a JOIN l b ON a.content = b.content AND a.file_name < b.file_name GROUP BY ALL)
+SELECT file_a, file_b, x.lines::BIGINT AS lines_a, y.lines::BIGINT AS lines_b, shared_lines::BIGINT AS shared_lines,
+       shared_lines / LEAST(x.lines, y.lines) AS contained
+FROM s JOIN n x ON x.file_name = file_a JOIN n y ON y.file_name = file_b
+"""
+
+
+def copied_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of files that repeat each other's lines, backups included."""
+    return copied_files(tables.raw_lines(spark, data_dir).select("file_name", "line"))
+
+
 RECORDINGS_SQL = rf"""
 WITH rec AS (SELECT path, size_bytes,
                     CAST(regexp_extract(path, '(^|/)subject([0-9]+)\.dat$', 2) AS BIGINT) AS subject_id,

@@ -8,6 +8,8 @@ state each result in plain SQL over the input tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,25 +25,30 @@ MAG_SQL = {
 
 def interim_frame(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """The interim table as a plan (not stored)."""
-    return interim.build_interim(
-        tables.protocol_samples(spark, data_dir), tables.activity_labels(spark, data_dir), settings
+    return _interim_and_kept(spark, data_dir, settings)[0]
+
+
+def _interim_and_kept(spark: SparkSession, data_dir: str, settings: config.Settings) -> tuple[DataFrame, DataFrame]:
+    return interim.interim_and_kept(
+        tables.protocol_samples(spark, data_dir, settings.samples), tables.activity_labels(spark, data_dir), settings
     )
 
 
 def interim_with_axes(spark: SparkSession, data_dir: str, axes, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """The interim table plus per-second means of raw ``axes`` columns (over
     distinct lines), joined on the subject-second key."""
-    lines = resample.with_second(tables.protocol_samples(spark, data_dir))
+    lines = resample.with_second(tables.protocol_samples(spark, data_dir, settings.samples))
     means = resample.distinct_lines_by_second(lines, list(axes)).groupBy("subject_id", "session", "second").agg(
         *[F.avg(a).alias(a) for a in axes]).withColumnRenamed("second", "timestamp_s")
     return interim_frame(spark, data_dir, settings).join(means, ["subject_id", "session", "timestamp_s"], "left")
 
 
-def interim_sql(min_subjects: int = config.DEFAULTS.min_subjects, min_rows: int = config.DEFAULTS.min_rows) -> str:
+def interim_sql(min_subjects: int = config.DEFAULTS.min_subjects, min_rows: int = config.DEFAULTS.min_rows,
+                samples: str = config.DEFAULTS.samples) -> str:
     mags = ",\n       ".join(f"AVG({e}) AS {m}" for m, e in MAG_SQL.items())
     mag_cols = ", ".join(config.MAGNITUDE_COLUMNS)
     return f"""
-WITH lines AS (SELECT DISTINCT * FROM sensor_samples WHERE session = 'protocol'),
+WITH lines AS (SELECT DISTINCT * FROM {samples} WHERE session = 'protocol'),
 kept AS (SELECT activity_id FROM lines WHERE activity_id IS NOT NULL AND activity_id <> 0
          GROUP BY activity_id
          HAVING COUNT(DISTINCT subject_id) >= {min_subjects} AND COUNT(*) >= {min_rows}),
@@ -71,15 +78,24 @@ BUILD_INTERIM_SQL = interim_sql()
 def build_interim(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Raw protocol lines to the clean one-second table, stored as Parquet
     (replacing any earlier one) with rows in subject, session, second order."""
-    df = interim_frame(spark, data_dir, settings)
-    return stored_table(spark, data_dir, interim_name(settings), df, sort_by=["subject_id", "session", "timestamp_s"])
+    return stored_interim_and_kept(spark, data_dir, settings)[0]
+
+
+def stored_interim_and_kept(spark: SparkSession, data_dir: str,
+                            settings: config.Settings = config.DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The stored interim table and the ids of the activities kept for it. The
+    ids come from the partial sums that the table was built from, not from the
+    lines again."""
+    df, kept = _interim_and_kept(spark, data_dir, settings)
+    name = variant("interim", settings)
+    return stored_table(spark, data_dir, name, df, sort_by=["subject_id", "session", "timestamp_s"]), kept
 
 
-def interim_name(settings: config.Settings = config.DEFAULTS) -> str:
-    """Stored-table name; tables built with other thresholds are kept apart."""
-    if (settings.min_subjects, settings.min_rows) == (config.DEFAULTS.min_subjects, config.DEFAULTS.min_rows):
-        return "interim"
-    return f"interim-s{settings.min_subjects}-r{settings.min_rows}"
+def variant(name: str, settings: config.Settings = config.DEFAULTS) -> str:
+    """Stored-table name; tables built with other settings are kept apart."""
+    if settings == config.DEFAULTS:
+        return name
+    return f"{name}-{hashlib.sha1(repr(settings).encode()).hexdigest()[:10]}"
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,46 +261,54 @@ def _key_select(df: DataFrame, cols) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Each signal one and five seconds earlier in the same recording."""
-    out = features.lag_features(interim_frame(spark, data_dir, settings))
-    return _key_select(out, [f"{s}_lag_{k}" for s in config.SIGNALS for k in (1, 5)])
+    lags = settings.lags_s
+    out = features.lag_features(interim_frame(spark, data_dir, settings), lags=lags, block_s=settings.block_s)
+    return _key_select(out, [f"{s}_lag_{k}" for s in config.SIGNALS for k in lags])
 
 
 def lag_features_by_rows(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Each signal one and five rows earlier in the same recording."""
-    out = features.lag_features_by_rows(interim_frame(spark, data_dir, settings))
-    return _key_select(out, [f"{s}_lag_{k}" for s in config.SIGNALS for k in (1, 5)])
+    lags = settings.lags_s
+    out = features.lag_features_by_rows(interim_frame(spark, data_dir, settings), lags=lags, block_s=settings.block_s)
+    return _key_select(out, [f"{s}_lag_{k}" for s in config.SIGNALS for k in lags])
 
 
 def rolling_means(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Trailing 5- and 10-second means, defined only over complete windows."""
-    out = features.rolling_means(interim_frame(spark, data_dir, settings))
-    return _key_select(out, [f"{s}_rollmean_{n}" for s in config.SIGNALS for n in (5, 10)])
+    windows = settings.windows_s
+    out = features.rolling_means(interim_frame(spark, data_dir, settings), windows=windows, block_s=settings.block_s)
+    return _key_select(out, [f"{s}_rollmean_{n}" for s in config.SIGNALS for n in windows])
 
 
 def rolling_stds(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Trailing 5- and 10-second sample standard deviations, complete windows only."""
-    out = features.rolling_stds(interim_frame(spark, data_dir, settings))
-    return _key_select(out, [f"{s}_rollstd_{n}" for s in config.SIGNALS for n in (5, 10)])
+    windows = settings.windows_s
+    out = features.rolling_stds(interim_frame(spark, data_dir, settings), windows=windows, block_s=settings.block_s)
+    return _key_select(out, [f"{s}_rollstd_{n}" for s in config.SIGNALS for n in windows])
 
 
 def delta_from_rolling_mean(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Current value minus its trailing 5-second mean."""
-    out = features.delta_from_rolling_mean(interim_frame(spark, data_dir, settings))
-    return _key_select(out, [f"{s}_delta_from_rollmean_5" for s in config.SIGNALS])
+    window = settings.delta_window_s
+    out = features.delta_from_rolling_mean(interim_frame(spark, data_dir, settings), window=window, block_s=settings.block_s)
+    return _key_select(out, [f"{s}_delta_from_rollmean_{window}" for s in config.SIGNALS])
 
 
 def hr_target_30s(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Heart rate of the same recording thirty seconds later."""
-    return _key_select(features.future_target(interim_frame(spark, data_dir, settings)), ["hr_target_30s"])
+    out = features.future_target(interim_frame(spark, data_dir, settings), horizon_s=settings.horizon_s, block_s=settings.block_s)
+    return _key_select(out, ["hr_target_30s"])
 
 
 def future_mean_hr_target(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Mean heart rate over the next thirty seconds, complete windows only."""
-    return _key_select(features.future_mean_target(interim_frame(spark, data_dir, settings)), ["hr_future_mean_30s"])
+    out = features.future_mean_target(interim_frame(spark, data_dir, settings), horizon_s=settings.horizon_s,
+                                      block_s=settings.block_s)
+    return _key_select(out, ["hr_future_mean_30s"])
 
 
 def backfill_short_gaps(spark: SparkSession, data_dir: str, max_gap_s: int = 2, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """Heart rate still missing after the forward fill, taken from the next
     reading when it comes within ``max_gap_s`` seconds."""
-    out = features.backfill_short_gaps(interim_frame(spark, data_dir, settings), max_gap_s=max_gap_s)
+    out = features.backfill_short_gaps(interim_frame(spark, data_dir, settings), max_gap_s=max_gap_s, block_s=settings.block_s)
     return out.select(*features.KEY_COLUMNS, "heart_rate_bpm", "filled")

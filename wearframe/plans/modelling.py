@@ -30,10 +30,16 @@ CLASSIFICATION_COLUMNS = "subject_id bigint, session string, timestamp_s bigint,
 
 
 def model_table(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
-    """Build and store the model table; return it read back."""
-    table = features.build_model_table(pi.interim_frame(spark, data_dir, settings), settings)
-    name = pi.interim_name(settings).replace("interim", "model_table")
-    return stored_table(spark, data_dir, name, table)
+    """Build and store the interim table and the model table; return the latter
+    read back."""
+    table = features.build_model_table(pi.build_interim(spark, data_dir, settings), settings)
+    return stored_table(spark, data_dir, pi.variant("model_table", settings), table)
+
+
+def study_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supervised table of the study recordings: interim columns, 49 derived
+    inputs, the heart rate 30 s later and the activity, complete rows only."""
+    return model_table(spark, data_dir, config.STUDY)
 
 
 def split_rows(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
@@ -55,7 +61,7 @@ def model_table_sql(settings: config.Settings = config.DEFAULTS) -> str:
     names = [e.rsplit(" AS ", 1)[1] for e in derived]
     essential = [*config.SIGNALS, *names, config.REGRESSION_TARGET, config.CLASS_TARGET]
     return f"""
-WITH interim AS ({pi.interim_sql(settings.min_subjects, settings.min_rows)}),
+WITH interim AS ({pi.interim_sql(settings.min_subjects, settings.min_rows, settings.samples)}),
 feat AS (SELECT {", ".join(config.INTERIM_COLUMNS)},
                 {pi._sql_value_at('heart_rate_bpm', settings.horizon_s)} AS {config.REGRESSION_TARGET},
                 activity_id AS {config.CLASS_TARGET},
@@ -65,6 +71,9 @@ SELECT * FROM feat WHERE {" AND ".join(f"{c} IS NOT NULL" for c in essential)}
 """
 
 
+STUDY_MODEL_TABLE_SQL = model_table_sql(config.STUDY)
+
+
 def with_model_sql(select: str, settings: config.Settings = config.DEFAULTS) -> str:
     """``select`` over views ``model`` (the model table) and ``rows`` (with
     each row's split)."""
@@ -217,7 +226,7 @@ def _classification_job(name: str, saved_as: str):
     return job
 
 
-def train_linear_regression(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
+def train_linear_regression(spark: SparkSession, data_dir: str, settings: config.Settings = config.STUDY) -> DataFrame:
     """Ridge-penalised linear heart-rate forecaster (the delta features are
     exact combinations of others, hence the small penalty)."""
     return _regression_job("linear", "linear_regression")(spark, data_dir, settings)
@@ -475,7 +484,6 @@ def feature_ablation(spark: SparkSession, data_dir: str, axes=ABLATION_AXES,
     extended = pi.interim_with_axes(spark, data_dir, axes, settings)
     table = features.build_model_table(extended, wide)
     extra = [c for c in table.columns if any(c == a or c.startswith(f"{a}_") for a in axes)]
-    name = pi.interim_name(settings).replace("interim", "ablation_table")
-    stored = stored_table(spark, data_dir, name, table)
+    stored = stored_table(spark, data_dir, pi.variant("ablation_table", settings), table)
     rows = models.with_splits(stored, tables.subjects(spark, data_dir))
     return ablation(rows, extra, settings)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearframe import config
-from wearframe.operators import audit, explore, quality, resample
-from wearframe.operators.interim import kept_activity_ids
+from wearframe.operators import audit, explore, quality
 from wearframe.plans import interim as pi
 from wearframe.plans.audit import select_activities_sql
 from wearframe.sources import tables
@@ -24,14 +23,8 @@ def _stored(spark: SparkSession, data_dir: str, settings: config.Settings) -> Da
     return pi.build_interim(spark, data_dir, settings)
 
 
-def _kept(spark: SparkSession, data_dir: str, settings: config.Settings) -> DataFrame:
-    lines = resample.distinct_lines_by_second(
-        resample.with_second(tables.protocol_samples(spark, data_dir)), resample.RESAMPLE_INPUTS)
-    return kept_activity_ids(lines, tables.activity_labels(spark, data_dir), settings.min_subjects, settings.min_rows)
-
-
 def interim_with_sql(select: str, settings: config.Settings = config.DEFAULTS) -> str:
-    return f"WITH interim AS ({pi.interim_sql(settings.min_subjects, settings.min_rows)})\n{select}"
+    return f"WITH interim AS ({pi.interim_sql(settings.min_subjects, settings.min_rows, settings.samples)})\n{select}"
 
 
 def _check_sql(name: str, violations: str) -> str:
@@ -63,8 +56,8 @@ CHECK_LABEL_DOMAIN_SQL = check_label_domain_sql()
 
 def check_label_domain(spark: SparkSession, data_dir: str, settings: config.Settings = config.DEFAULTS) -> DataFrame:
     """One row: interim rows whose activity is missing or not a kept one."""
-    v = quality.label_domain_violations(_stored(spark, data_dir, settings), _kept(spark, data_dir, settings))
-    return quality.report_of(spark, {"label_domain": v})
+    stored, kept = pi.stored_interim_and_kept(spark, data_dir, settings)
+    return quality.report_of(spark, {"label_domain": quality.label_domain_violations(stored, kept)})
 
 
 CHECK_FILL_COMPLETE_SQL = interim_with_sql("""
@@ -101,17 +94,8 @@ def validate_interim(spark: SparkSession, data_dir: str, settings: config.Settin
     """Build and store the interim table, read it back and run the five
     checks. The run fails when schema, unique key, time order or label
     domain is violated; missing heart rate after filling is reported only."""
-    stored = _stored(spark, data_dir, settings)
-    report = quality.report_of(spark, {
-        "schema": quality.schema_violations(stored.schema),
-        "unique_key": quality.unique_key_violations(stored),
-        "time_order": quality.stored_order_violations(stored),
-        "label_domain": quality.label_domain_violations(stored, _kept(spark, data_dir, settings)),
-        "fill_complete": quality.fill_violations(stored),
-    })
-    rows = report.collect()
-    checked = spark.createDataFrame(rows, quality.CHECK_SCHEMA)
-    return quality.enforce(checked)
+    stored, kept = pi.stored_interim_and_kept(spark, data_dir, settings)
+    return quality.enforce(quality.interim_report(stored, kept))
 
 
 def hr_histogram_sql(bins: int = 30, settings: config.Settings = config.DEFAULTS) -> str:
@@ -160,7 +144,7 @@ def stats_by_activity(spark: SparkSession, data_dir: str, settings: config.Setti
     return explore.stats_by_activity(_stored(spark, data_dir, settings))
 
 
-def subject_trace_sql(preferred: int = 104, settings: config.Settings = config.DEFAULTS) -> str:
+def subject_trace_sql(preferred: int = 104, settings: config.Settings = config.STUDY) -> str:
     return interim_with_sql(f"""
 SELECT subject_id, session, timestamp_s, heart_rate_bpm, hand_acc_16g_mag, activity_id FROM interim
 WHERE subject_id = COALESCE((SELECT MAX(subject_id) FROM interim WHERE subject_id = {preferred}),
@@ -172,7 +156,7 @@ SUBJECT_TRACE_SQL = subject_trace_sql()
 
 
 def subject_trace(spark: SparkSession, data_dir: str, preferred: int = 104,
-                  settings: config.Settings = config.DEFAULTS) -> DataFrame:
+                  settings: config.Settings = config.STUDY) -> DataFrame:
     """Heart rate and hand acceleration over time for one subject: the
     preferred one if present, else the lowest subject id."""
     stored = _stored(spark, data_dir, settings)

@@ -17,18 +17,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def sensor_samples(spark: SparkSession, data_dir: str, session: str | None = None) -> DataFrame:
-    """Parsed sample lines. ``session`` keeps one session folder; the filter
+def sensor_samples(spark: SparkSession, data_dir: str, session: str | None = None,
+                   name: str = config.DEFAULTS.samples) -> DataFrame:
+    """Parsed sample lines of the table ``name``. ``session`` keeps one session folder; the filter
     reaches the Parquet scan. Any IEEE NaN in a measurement reads as NULL."""
-    df = read_table(spark, data_dir, "sensor_samples")
+    df = read_table(spark, data_dir, name)
     if session is not None:
         df = df.where(F.col("session") == session)
     doubles = [c for c in config.SAMPLE_VALUE_COLUMNS if c not in config.INTEGER_SAMPLE_COLUMNS]
     return df.withColumns({c: nan_to_null(c) for c in doubles if c in df.columns})
 
 
-def protocol_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_samples(spark, data_dir, session="protocol")
+def protocol_samples(spark: SparkSession, data_dir: str, name: str = config.DEFAULTS.samples) -> DataFrame:
+    return sensor_samples(spark, data_dir, session="protocol", name=name)
 
 
 def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
