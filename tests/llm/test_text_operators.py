@@ -99,6 +99,16 @@ def test_benchmark_passages(spark, corpus, monkeypatch, block_items):
     assert found[3] == (1, [2]) and found[5] == (2, [5]) and found[7] == found[8] == (37, [1])
 
 
+@pytest.mark.parametrize("block_items", [20_000, 1])
+def test_benchmark_items_and_documents_without_an_id(spark, monkeypatch, block_items):
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
+    docs = spark.createDataFrame([(1, "one two"), (1, "one"), (None, "two"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one"), (3, "two"), (2, "two")], "item_id long, text string")
+    rows = decontamination.find_benchmark_passages(docs, items).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in rows), key=str) == [
+        (1, 1, 1, [None]), (1, 2, 2, [2, 3, None]), (None, 0, 0, []), (None, 1, 1, [2, 3])]
+
+
 def test_personal_data(spark):
     text = "mail: a.b@c.example.org, ip 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111 not 4111 1111 1111 1112; " \
            "call +1 (202) 555-0143. IBAN GB82 WEST 1234 5698 7654 32 é 123-45-6789; ssn 123-45-6789"
@@ -200,6 +210,14 @@ def test_language_backs_off_to_ngrams():
     assert language.LanguageModel([], []).scorer()(["text"]) == (["und"], [0.0])
 
 
+def test_a_rare_language_keeps_its_words():
+    # Made-up words: 60,000 of a common language, each seen twice, and a few of a rare one.
+    common = " ".join(f"{a}{b}{c}{d}q" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop" for c in "abcdefghijklmnop" for d in "abcdefghijklmno")
+    model = language.LanguageModel([common, common, "zuzu vava"], ["xx", "xx", "yy"])
+    assert all(w in model.words.rows for w in ("zuzu", "vava", "aaaaq"))
+    assert model.scorer()(["zuzu", "abcdq"])[0] == ["yy", "xx"]
+
+
 def test_classifiers_learn_held_out_texts():
     rng = random.Random(3)
     texts, bad = [], []

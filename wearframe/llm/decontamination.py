@@ -8,25 +8,30 @@ prefix of an exact match, is looked up. Its position in the window fixes where
 the window would have to start, the document's bounds discard starts that do not
 fit, and the words themselves are compared at the rest.
 
-Benchmarks are searched in blocks of bounded size, so what a task holds does not
-grow with them. Documents are read once per block to count shingles and once to
-search, and never shuffled.
+Benchmarks are searched in blocks of bounded size, so neither the driver nor a
+task holds more than one block at a time. Documents are read once per block to
+count shingles and once to search, and never shuffled; from one block to the next
+each row carries what was found in it.
 
 Defined results for odd input: null and empty texts have no words and no hits;
-items without a word are never found; repeated items each count; an empty
-benchmark leaves every document clean.
+items without a word are never found; items without an id are found as one item
+whose id is null; documents that share an id, or have none, keep rows of their own;
+an empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -141,45 +146,45 @@ def _count_shingles(docs: DataFrame, block: WindowBlock) -> dict[int, int]:
             counts.groupBy("shingle").agg(F.sum("documents").alias("documents")).toLocalIterator()}
 
 
+def _search(docs: DataFrame, items: list[tuple[int | None, str]], window: int) -> DataFrame:
+    """Words, spans and items of every document (row, doc_id, text) for one block of items."""
+    block = WindowBlock(items, window)
+    block.order(_count_shingles(docs, block) if block.windows else {})
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = shared.value
+        for b in batches:
+            out = []
+            for part in _parts(b):
+                words, codes = _batch_words(part["text"].tolist())
+                for row, doc, ws, cs in zip(part["row"].tolist(), part["doc_id"].tolist(), words, codes):
+                    spans, found = own.search(ws, {n: _runs(cs, n) for n in own.lengths})
+                    # The item without an id comes last.
+                    out.append((row, doc, len(ws), sorted(spans), sorted(found, key=lambda i: (i is None, i or 0))))
+            yield pd.DataFrame(out, columns=["row", "doc_id", "n_words", "spans", "items"])
+
+    return docs.mapInPandas(
+        scan, "row long, doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<long>")
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words in an occurrence of any
     window) and items (ids of the items found)."""
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    results, batch = [], []
-
-    def search(block: WindowBlock) -> DataFrame:
-        block.order(_count_shingles(docs, block) if block.windows else {})
-        shared = spark.sparkContext.broadcast(block)
-
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own = shared.value
-            for b in batches:
-                out = []
-                for part in _parts(b):
-                    words, codes = _batch_words(part["text"].tolist())
-                    for doc, ws, cs in zip(part["doc_id"].tolist(), words, codes):
-                        spans, found = own.search(ws, {n: _runs(cs, n) for n in own.lengths})
-                        out.append((doc, len(ws), sorted(spans), sorted(found)))
-                yield pd.DataFrame(out, columns=["doc_id", "n_words", "spans", "items"])
-
-        return docs.mapInPandas(scan, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<long>")
-
-    for row in items.toLocalIterator():
-        batch.append((row.item_id, row.text))
-        if len(batch) == BLOCK_ITEMS:
-            results.append(search(WindowBlock(batch, window)))
-            batch = []
-    if batch or not results:
-        results.append(search(WindowBlock(batch, window)))
-    found = results[0]
-    if len(results) > 1:
-        for other in results[1:]:
-            found = found.unionAll(other)
-        found = found.groupBy("doc_id").agg(
-            F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator()
+    blocks = iter(lambda: [(r.item_id, r.text) for r in islice(items, BLOCK_ITEMS)], [])
+    docs = docs.select(F.lit(0).cast("long").alias("row"), "doc_id", "text")
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        found = _search(docs, first, window)
+    else:
+        # Rows are told apart by a stored key, since documents may share an id.
+        docs = checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
+        parts = [checkpoint(_search(docs, block, window)) for block in chain([first, second], blocks)]
+        found = reduce(DataFrame.unionAll, parts).groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
     def cover(acc, span):
         fresh = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], acc["end"]))

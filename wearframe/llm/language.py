@@ -26,8 +26,6 @@ from wearframe.sources.tables import read_table
 UNKNOWN = "und"
 #: Character n-grams to fall back to, in this order.
 BACKOFF = (5, 4, 3, 2, 1)
-#: Words and n-grams kept in a model, most frequent first.
-MODEL_WORDS, MODEL_GRAMS = 50_000, 30_000
 #: Words whose scores a worker remembers.
 CACHED_WORDS = 200_000
 
@@ -39,15 +37,31 @@ def _grams(word: str, n: int) -> list[str]:
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
+class Frequencies:
+    """Log frequencies in each language of everything that was counted: one row of a
+    small-number table for each entry, however rare its language."""
+
+    def __init__(self, counts: dict[str, Counter], languages: list[str]):
+        entries = sorted(set().union(*counts.values()))
+        self.rows = {entry: i for i, entry in enumerate(entries)}
+        seen = np.array([[counts[lang][e] for lang in languages] for e in entries], dtype=np.float64)
+        seen = seen.reshape(len(entries), len(languages))
+        self.table = np.log((seen + 0.5) / (seen.sum(axis=0) + len(entries))).astype(np.float32)
+
+    def get(self, entry: str) -> np.ndarray | None:
+        row = self.rows.get(entry)
+        return None if row is None else self.table[row]
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, texts: list[str], languages: list[str], words: int = MODEL_WORDS, grams: int = MODEL_GRAMS):
+    def __init__(self, texts: list[str], languages: list[str]):
         self.languages = sorted(set(languages))
         counts = {lang: Counter() for lang in self.languages}
         for text, lang in zip(texts, languages):
             counts[lang].update(_WORD.findall(text.lower()))
-        self.words = self._table(counts, words)
+        self.words = Frequencies(counts, self.languages)
         self.by_length = {}
         for n in BACKOFF:
             of_grams = {lang: Counter() for lang in self.languages}
@@ -55,13 +69,7 @@ class LanguageModel:
                 for word, k in seen.items():
                     for g in _grams(word, n):
                         of_grams[lang][g] += k
-            self.by_length[n] = self._table(of_grams, grams)
-
-    def _table(self, counts: dict[str, Counter], most: int) -> dict[str, np.ndarray]:
-        total = sum(counts.values(), Counter())
-        size = {lang: sum(c.values()) + len(total) for lang, c in counts.items()}
-        return {key: np.log([(counts[lang][key] + 0.5) / size[lang] for lang in self.languages])
-                for key, _ in total.most_common(most)}
+            self.by_length[n] = Frequencies(of_grams, self.languages)
 
     def word(self, word: str) -> np.ndarray:
         """A log score for each language."""
@@ -71,7 +79,7 @@ class LanguageModel:
         for n in BACKOFF:
             found = [v for v in map(self.by_length[n].get, _grams(word, n)) if v is not None]
             if found:
-                return np.mean(found, axis=0)
+                return np.mean(found, axis=0, dtype=np.float64)
         return np.zeros(len(self.languages))
 
     def scorer(self):
