@@ -80,7 +80,7 @@ def test_incremental_ingest_resumes_without_loss_or_repeats(spark, folder):
     ingest.ingest(spark, raw.where(F.col("file_name") == files[0]), positions, root, files_per_batch=1, max_batches=1)
     # A stop between storing a batch and recording it: the lines are stored, the ledger is not.
     if len(files) > 1:
-        ingest.store_batch(raw, positions, files[1:2], root)
+        ingest.store_batch(raw, positions, spark.createDataFrame([(files[1],)], "source_file string"), root)
     # Everything has arrived; rerun twice, one file per batch.
     ingest.ingest(spark, raw, positions, root, files_per_batch=1)
     final = ingest.ingest(spark, raw, positions, root, files_per_batch=1)
