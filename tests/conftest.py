@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "sensor_samples", "raw_lines", "recording_files", "column_manifest", "activity_labels",
+    "sensor_samples", "study_samples", "raw_lines", "recording_files", "column_manifest", "activity_labels",
     "subjects", "forecasts", "class_predictions",
 )
 
