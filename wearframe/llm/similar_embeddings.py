@@ -3,13 +3,15 @@
 Random projections take each unit vector to a few points in eight dimensions,
 and each point is decoded to its nearest point of the E8 lattice. A table's cell
 is one lattice point per projection; every vector also enters the neighbouring
-cell it lies closest to. Vectors that meet in a cell of any table have their
-cosine computed in double precision, so no link is false; with the given
-settings about 98 % of the links at cosine 0.9 are found, and more above it.
+cell it lies closest to. More vectors get finer cells in more tables, chosen so
+that about 98 % of the links at the threshold are found at every size, and more
+above it, while a vector meets about as many strangers as before.
 
-Equal vectors are hashed once. Crowded cells are split into blocks that are
-compared pairwise in separate tasks, and each task returns counts and components,
-never the pairs themselves.
+Vectors first meet as short sketches of signs. Only those with a likely partner
+in a cell are fetched whole and have their cosine computed in double precision, so
+no link is false. Equal vectors are hashed once. Crowded cells are split into
+blocks that are compared pairwise in separate tasks, and each task returns counts
+and components, never the pairs themselves.
 
 Defined results for odd input: vectors that are null, empty, zero or hold null
 or non-finite numbers link with nothing; vectors of different lengths never link;
@@ -19,6 +21,7 @@ repeated rows count as one vector.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations, product
 
 import numpy as np
@@ -31,11 +34,16 @@ from wearframe.llm.crowds import split_crowded
 from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
 
-TABLES, LATTICES = 5, 2
-#: Size of the unit sphere against the lattice's cells.
-SCALE = 3.0
+#: Share of the links at the threshold that the tables find.
+RECALL = 0.98
+#: Signs in a sketch.
+SKETCH_BITS = 128
+#: Comparing this many sketches takes as long as sending one into another cell.
+COMPARISONS_PER_ENTRY = 20
 #: Vectors compared at a time; fuller cells are split.
 CELL_ROWS = 2_000
+#: Cells with more vectors are compared one by one, as matrices.
+SMALL_CELL = 32
 
 
 def _nearest_even(x: np.ndarray) -> np.ndarray:
@@ -69,25 +77,132 @@ def _shortest_vectors() -> np.ndarray:
 NEIGHBOURS = _shortest_vectors()
 
 
-def cells(unit: np.ndarray, seed: int = 5) -> np.ndarray:
+def _own_and_nearest(x: np.ndarray, factors: np.ndarray) -> list[np.ndarray]:
+    """Codes of each point's lattice point and of the neighbour it lies closest to."""
+    own = nearest_e8(x)
+    near = own + NEIGHBOURS[((x - own) @ NEIGHBOURS.T).argmax(1)]
+    return [((2 * p).astype(np.int64).astype(np.uint64) * factors).sum(1) for p in (own, near)]
+
+
+@dataclass(frozen=True)
+class Hashing:
+    """How vectors are hashed: ``tables`` of cells, each made of points of
+    ``lattices`` lattices, with the unit sphere ``scale`` times a lattice's unit."""
+
+    tables: int
+    lattices: int
+    scale: float
+
+    @property
+    def probes(self) -> int:
+        """Cells that a vector enters in each table."""
+        return 2 ** self.lattices
+
+    @classmethod
+    def for_size(cls, vectors: int, least_cosine: float) -> Hashing:
+        """The cheapest way to find ``RECALL`` of the links among so many vectors.
+
+        Made-up directions tell how often two vectors at the threshold, and two
+        unrelated ones, share a point of one lattice."""
+        rng = np.random.default_rng(7)
+        factors = rng.integers(1, 2**62, 8).astype(np.uint64) | np.uint64(1)
+        a, b = rng.normal(size=(2, 10_000, 64))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(1, keepdims=True) * a
+        b *= np.sqrt(max(0.0, 1 - least_cosine ** 2)) / np.linalg.norm(b, axis=1, keepdims=True)
+        b += least_cosine * a
+        options = []
+        for scale in np.arange(2.5, 6.5, 0.5):
+            left, right = (_own_and_nearest(x[:, :8] * scale, factors) for x in (a, b))
+            linked = np.any([p == q for p in left for q in right], axis=0).mean()
+            met = np.unique(np.concatenate(left), return_counts=True)[1].astype(float)
+            unrelated = (met * (met - 1)).sum() / len(a) ** 2
+            for lattices in range(1, 6):
+                share = min(linked ** lattices, RECALL)
+                if share > 0:
+                    tables = int(np.ceil(np.log(1 - RECALL) / np.log(1 - share)))
+                    cost = tables * (COMPARISONS_PER_ENTRY * 2 ** lattices + vectors * unrelated ** lattices)
+                    options.append((cost, tables, lattices, float(scale)))
+        return cls(*min(options)[1:])
+
+
+def cells(unit: np.ndarray, hashing: Hashing, seed: int = 5) -> np.ndarray:
     """Cell codes of each unit vector: for every table, all choices of own or
     closest neighbouring lattice point."""
-    rng = np.random.default_rng([seed, unit.shape[1]])
-    factors = rng.integers(1, 2**62, (LATTICES, 8), dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    size = unit.shape[1]
+    rng = np.random.default_rng([seed, size])
+    factors = rng.integers(1, 2**62, (hashing.lattices, 8), dtype=np.int64).astype(np.uint64) | np.uint64(1)
     out = []
-    for table in range(TABLES):
-        codes = np.full((len(unit), 1), table + 1, dtype=np.uint64)
-        for lattice in range(LATTICES):
-            basis = np.linalg.qr(rng.normal(size=(max(8, unit.shape[1]), 8)))[0][:unit.shape[1]]
-            x = unit @ basis * SCALE * np.sqrt(unit.shape[1] / 64)
-            own = nearest_e8(x)
-            near = own + NEIGHBOURS[((x - own) @ NEIGHBOURS.T).argmax(1)]
-            both = [((2 * p).astype(np.int64).astype(np.uint64) * factors[lattice]).sum(1) for p in (own, near)]
+    for table in range(hashing.tables):
+        codes = np.full((len(unit), 1), (size << 20) + table + 1, dtype=np.uint64)
+        for lattice in range(hashing.lattices):
+            basis = np.linalg.qr(rng.normal(size=(max(8, size), 8)))[0][:size]
+            both = _own_and_nearest(unit @ basis * hashing.scale * np.sqrt(size / 64), factors[lattice])
             codes = np.concatenate([(codes * np.uint64(0x9E3779B97F4A7C15)) ^ b[:, None] for b in both], axis=1)
         out.append(codes ^ codes >> np.uint64(31))
     return np.concatenate(out, axis=1).astype(np.int64)
 
 
+def sketches(unit: np.ndarray, seed: int = 6) -> np.ndarray:
+    """On which side of random planes each vector lies, as two whole numbers."""
+    planes = np.random.default_rng([seed, unit.shape[1]]).normal(size=(unit.shape[1], SKETCH_BITS))
+    return np.packbits(unit @ planes > 0, axis=1).view(np.int64)
+
+
+def most_differing_signs(least_cosine: float) -> float:
+    """Sketches of a link differ in more signs about three times in a million."""
+    share = np.arccos(np.clip(least_cosine, -1, 1)) / np.pi
+    return SKETCH_BITS * share + 4.5 * np.sqrt(SKETCH_BITS * share * (1 - share)) + 1
+
+
+CELL = ["cell", "low", "high"]
+
+
+def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join batches sorted by cell so that none ends inside a cell."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = (held[CELL] == held[CELL].iloc[-1]).all(axis=1).to_numpy()
+        start = len(held) - int(last[::-1].cumprod().sum())
+        if start:
+            yield held.iloc[:start]
+            held = held.iloc[start:]
+    if held is not None:
+        yield held
+
+
+def _cell_numbers(rows: pd.DataFrame) -> np.ndarray:
+    key = rows[CELL].to_numpy()
+    return np.concatenate([[0], np.cumsum((key[1:] != key[:-1]).any(1))])
+
+
+def _pairs(cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of every two rows of one cell, neighbours first."""
+    i, apart = np.arange(len(cell)), 0
+    while True:
+        apart += 1
+        i = i[i + apart < len(cell)]
+        i = i[cell[i] == cell[i + apart]]
+        if not len(i):
+            return
+        yield i, i + apart
+
+
+def _with_likely_partner(rows: pd.DataFrame, most: float) -> np.ndarray:
+    """Which rows have a similar sketch in their cell."""
+    signs = rows[["signs_a", "signs_b"]].to_numpy()
+    found = np.zeros(len(rows), dtype=bool)
+    for i, j in _pairs(_cell_numbers(rows)):
+        open_ = ~(found[i] & found[j])
+        i, j = i[open_], j[open_]
+        near = np.bitwise_count((signs[i] ^ signs[j]).view(np.uint64)).sum(1) <= most
+        found[i[near]] = found[j[near]] = True
+    return found
+
+
 def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
     """Index of the first row that each row reaches over links."""
     own = np.arange(len(linked))
@@ -99,7 +214,7 @@ def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
         own = least
 
 
-def _compare(ids, copies, upper, unit, codes, code, least_cosine) -> pd.DataFrame | None:
+def _compare_crowd(ids, copies, upper, unit, codes, code, least_cosine) -> pd.DataFrame | None:
     """Links inside one cell that no earlier common cell has counted."""
     linked = unit @ unit.T >= least_cosine
     np.fill_diagonal(linked, False)
@@ -122,6 +237,52 @@ def _compare(ids, copies, upper, unit, codes, code, least_cosine) -> pd.DataFram
     return pd.DataFrame({"class_id": ids[some], "n_links": n_links.astype(np.int64), "linked_to": ids[some][first]})
 
 
+def _compare_small(ids, copies, upper, unit, codes, code, cell, least_cosine) -> pd.DataFrame | None:
+    """The same for many small cells at once; ``codes`` has an axis for tables,
+    ``upper`` is -1 where all members of a cell are compared."""
+    found = []
+    for i, j in _pairs(cell):
+        linked = np.einsum("ij,ij->i", unit[i], unit[j]) >= least_cosine
+        linked &= (upper[i] < 0) | (upper[i] != upper[j])
+        found.append((i[linked], j[linked]))
+    if not sum(len(i) for i, _ in found):
+        return None
+    a, b = (np.concatenate(side) for side in zip(*found))
+    common = (codes[a][:, :, :, None] == codes[b][:, :, None, :]).any(3)
+    fresh = np.where(common, codes[a], np.iinfo(np.int64).max).min((1, 2)) == code[a]
+    n_links = np.zeros(len(ids), dtype=np.int64)
+    np.add.at(n_links, a[fresh], copies[b[fresh]])
+    np.add.at(n_links, b[fresh], copies[a[fresh]])
+    first = np.arange(len(ids))
+    while True:
+        least = first.copy()
+        np.minimum.at(least, a, first[b])
+        np.minimum.at(least, b, first[a])
+        if (least == first).all():
+            break
+        first = least
+    some = np.union1d(a, b)
+    return pd.DataFrame({"class_id": ids[some], "n_links": n_links[some], "linked_to": ids[first[some]]})
+
+
+def _links_in(rows: pd.DataFrame, tables: int, least_cosine: float) -> Iterator[pd.DataFrame | None]:
+    """Links inside all cells of ``rows``, whose vectors have one length."""
+    rows = rows.assign(number=_cell_numbers(rows))
+    crowd = np.bincount(rows["number"])[rows["number"]] > SMALL_CELL
+    upper = np.where(rows["low"] == rows["high"], -1, rows["upper"].astype(int))
+    unit = np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(len(rows), -1)
+    codes = np.stack(rows["cells"].to_list())
+    ids, copies, code, cell = (rows[c].to_numpy() for c in ("class_id", "copies", "cell", "number"))
+    small = np.flatnonzero(~crowd)
+    if len(small):
+        yield _compare_small(ids[small], copies[small], upper[small], unit[small],
+                             codes[small].reshape(len(small), tables, -1), code[small], cell[small], least_cosine)
+    for n in np.unique(cell[crowd]):
+        a, b = np.searchsorted(cell, [n, n + 1])
+        yield _compare_crowd(ids[a:b], copies[a:b], upper[a:b] if upper[a] >= 0 else None, unit[a:b], codes[a:b],
+                             code[a], least_cosine)
+
+
 def similar_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors``, which
     has the columns vec_id and embedding. ``n_links`` counts the other vectors
@@ -133,50 +294,36 @@ def similar_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFra
     usable = vectors.where(sound).dropDuplicates(["vec_id"])
     classes = checkpoint(usable.groupBy("embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")))
 
+    hashing = Hashing.for_size(classes.count(), least_cosine)
+    most = most_differing_signs(least_cosine)
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, same in batch.groupby(batch["embedding"].map(len)):
                 x = np.stack(same["embedding"].to_list())
                 x /= np.abs(x).max(1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                yield pd.DataFrame({"class_id": same["class_id"], "copies": same["copies"],
-                                    "unit": [r.tobytes() for r in x], "cells": list(cells(x))})
+                signs = sketches(x)
+                yield pd.DataFrame({"class_id": same["class_id"], "copies": same["copies"], "unit": [r.tobytes() for r in x],
+                                    "cells": list(cells(x, hashing)), "signs_a": signs[:, 0], "signs_b": signs[:, 1]})
 
-    coded = checkpoint(classes.mapInPandas(hashed, "class_id long, copies long, unit binary, cells array<long>"))
-    entries = coded.select("*", F.explode(F.array_distinct("cells")).alias("cell"))
-    entries = split_crowded(entries, "cell", "class_id", CELL_ROWS)
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_cells(batches):
+            yield rows.loc[_with_likely_partner(rows, most), ["class_id", "cell"]]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-
-        def groups(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            key = rows[["cell", "low", "high"]].to_numpy()
-            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), len(rows)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if b - a < 2:
-                    continue
-                part = rows.iloc[a:b].sort_values("class_id")
-                size = part["unit"].map(len).to_numpy()
-                for n in np.unique(size):
-                    same = part[size == n]
-                    found = _compare(
-                        same["class_id"].to_numpy(), same["copies"].to_numpy(),
-                        same["upper"].to_numpy() if same["low"].iloc[0] != same["high"].iloc[0] else None,
-                        np.frombuffer(b"".join(same["unit"]), dtype=np.float64).reshape(len(same), -1),
-                        np.stack(same["cells"].to_list()), same["cell"].iloc[0], least_cosine)
-                    if found is not None:
-                        yield found
-
-        for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            last = (held[["cell", "low", "high"]] == held[["cell", "low", "high"]].iloc[-1]).all(axis=1).to_numpy()
-            start = len(held) - int(last[::-1].cumprod().sum())
-            yield from groups(held.iloc[:start])
-            held = held.iloc[start:]
-        if held is not None:
-            yield from groups(held)
+        for rows in _whole_cells(batches):
+            for _, same in rows.groupby(rows["unit"].map(len)):
+                yield from (f for f in _links_in(same, hashing.tables, least_cosine) if f is not None)
 
-    found = checkpoint(entries.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high").mapInPandas(
+    coded = checkpoint(classes.mapInPandas(
+        hashed, "class_id long, copies long, unit binary, cells array<long>, signs_a long, signs_b long"))
+    entries = coded.select("class_id", "signs_a", "signs_b", F.explode("cells").alias("cell"))
+    entries = split_crowded(entries, "cell", "class_id", CELL_ROWS)
+    met = checkpoint(entries.repartition(*CELL).sortWithinPartitions(*CELL)
+                     .mapInPandas(likely, "class_id long, cell long").distinct())
+    whole = split_crowded(met, "cell", "class_id", CELL_ROWS).join(coded.drop("signs_a", "signs_b"), "class_id")
+    found = checkpoint(whole.repartition(*CELL).sortWithinPartitions(*CELL).mapInPandas(
         compare, "class_id long, n_links long, linked_to long"))
     counts = found.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
     parts = connected_components(found.select("class_id", "linked_to"))
