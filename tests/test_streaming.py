@@ -62,17 +62,18 @@ def test_stream_equals_batch_over_restarts(spark, lines):
     arrivals += rng.sample(lines, 150)  # repeated lines, some in later files
     chunks = [arrivals[i:i + 300] for i in range(0, len(arrivals), 300)]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, table, ck = f"{root}/landing", f"{root}/seconds", f"{root}/checkpoint"
+    landing, table, kept, ck = (f"{root}/{name}" for name in ("landing", "seconds", "lines", "checkpoint"))
     half = len(chunks) // 2
 
     _write_files(spark, landing, chunks[:half], 0)
-    q = sr.start_resample(spark, f"{landing}/*", table, ck, max_files_per_trigger=2, available_now=True)
+    q = sr.start_resample(spark, f"{landing}/*", table, kept, ck, max_files_per_trigger=2, available_now=True)
     q.awaitTermination()
+    assert not q.lastProgress.stateOperators, "lines are kept in a table, not in the stream's state"
     first = sr.read_seconds(spark, table).collect()
     assert first, "the first run wrote seconds"
 
     _write_files(spark, landing, chunks[half:], half)
-    q = sr.start_resample(spark, f"{landing}/*", table, ck, max_files_per_trigger=3, available_now=True)
+    q = sr.start_resample(spark, f"{landing}/*", table, kept, ck, max_files_per_trigger=3, available_now=True)
     q.awaitTermination()
     got = sr.read_seconds(spark, table)
 
@@ -81,12 +82,24 @@ def test_stream_equals_batch_over_restarts(spark, lines):
     assert got.columns == batch.columns
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
     # One more run with nothing new leaves the table as it is.
-    q = sr.start_resample(spark, f"{landing}/*", table, ck, available_now=True)
+    q = sr.start_resample(spark, f"{landing}/*", table, kept, ck, available_now=True)
     q.awaitTermination()
     assert_same_rows([tuple(r) for r in sr.read_seconds(spark, table).collect()],
                      [tuple(r) for r in batch.collect()])
 
 
+def test_batch_reads_only_the_folders_it_touched(spark, lines):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later = [(*r[:4], r[4] + 10 * sr.STRETCH_SECONDS, *r[5:]) for r in lines]
+    sr.add_lines(spark.createDataFrame(lines[::2] + later, SCHEMA), root, 0)
+    sr.add_lines(spark.createDataFrame(lines[1::2], SCHEMA), root, 1)
+    sr.add_lines(spark.createDataFrame(lines[1::2], SCHEMA), root, 1)  # replayed after a failure
+    got = sr.touched_seconds(spark, root, 1)
+    assert "dynamicpruning" in got._jdf.queryExecution().toString()
+    batch = resample.resample_seconds(spark.createDataFrame(lines, SCHEMA)).select(*got.columns)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch.collect()])
+
+
 def test_empty_table_reads_as_no_seconds(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     empty = sr.read_seconds(spark, os.path.join(root, "none"))

@@ -1,24 +1,20 @@
 """One-second summaries kept up to date while sample lines arrive as a stream.
 
 Sample lines may arrive in any order, late relative to their timestamps, and
-repeated (the same file and line number more than once). The stream keeps:
-
-* a de-duplication state keyed by (subject, session, second, file, line), so
-  a repeated line is counted once however late it comes;
-* a per-second aggregate state (line count, HR mean, magnitude means, latest
-  label), updated in place when a late line lands in an old second.
-
-No watermark is set: dropping state would drop late lines, and the result
-must equal the batch resample of everything that has arrived. The state
-therefore grows with the number of distinct lines; on a cluster run it with
-the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``),
-which keeps it on local disk and in checkpoints rather than in memory.
-
-Every micro-batch writes the new values of the seconds it changed into its
-own folder ``batch_id=<n>`` of the seconds table, replacing that folder if the
-batch is replayed after a failure. Together with the checkpoint this makes a
-restart neither lose nor double-count lines. Reading the table keeps, per
-second, the row of the newest batch.
+repeated (the same file and line number more than once). A line may be late
+without limit, so all lines have to be kept somewhere: they go into a table, not
+into the stream's state, which stays empty.
+
+The table's folders hold one stretch of time of one bucket of people each. Every
+micro-batch adds its lines, reads the folders it touched, and computes the seconds
+it touched anew from all their lines, repeated ones counted once. So its work
+follows from what arrived and from the folders that got it, not from everything
+that ever arrived.
+
+A micro-batch owns a folder ``batch_id=<n>`` in the table of lines and in that of
+seconds, and replaces both if it is replayed after a failure. Together with the
+checkpoint this makes a restart neither lose nor double-count lines. Reading the
+seconds keeps, per second, the row of the newest batch.
 """
 
 from __future__ import annotations
@@ -35,6 +31,9 @@ from wearframe.sources import sinks
 SECOND_KEYS = ("subject_id", "session", "timestamp_s")
 SUMMARY_COLUMNS = ("sample_count", "activity_id", "heart_rate_bpm", *config.MAGNITUDE_COLUMNS)
 BATCH_COLUMN = "batch_id"
+#: Folders of the table of lines: seconds in one stretch, and buckets of people.
+STRETCH_SECONDS, PEOPLE_BUCKETS = 900, 16
+FOLDER = ("stretch", "people")
 SECONDS_SCHEMA = ", ".join(
     ["subject_id bigint", "session string", "timestamp_s bigint", "sample_count bigint", "activity_id bigint",
      "heart_rate_bpm double", *[f"{m} double" for m in config.MAGNITUDE_COLUMNS]]
@@ -59,19 +58,39 @@ def sample_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def second_summaries(lines: DataFrame) -> DataFrame:
-    """Streaming per-second summaries with the columns of the batch resample.
-
-    De-duplication includes the second in its key: copies of a line share it,
-    and it spreads the state over the same keys the aggregate uses."""
-    keyed = resample.with_second(lines.select(*STREAM_INPUTS))
-    distinct = keyed.dropDuplicates(["subject_id", "session", "second", *config.LINE_KEYS])
+def add_lines(lines: DataFrame, lines_path: str, batch_id: int) -> None:
+    """Store one batch of lines, each in the folder of its time and person."""
+    keyed = resample.with_second(lines.select(*STREAM_INPUTS)).withColumns({
+        "stretch": F.floor(F.col("second") / STRETCH_SECONDS),
+        "people": F.pmod(F.xxhash64("subject_id"), F.lit(PEOPLE_BUCKETS)),
+    })
+    # Lines of one folder are dealt over a few tasks, so a busy stretch is no single task.
+    (keyed.repartition(*FOLDER, F.pmod(F.col("second"), F.lit(4))).write.mode("overwrite")
+     .partitionBy(*FOLDER).parquet(f"{lines_path}/{BATCH_COLUMN}={batch_id}"))
+
+
+def touched_seconds(spark: SparkSession, lines_path: str, batch_id: int) -> DataFrame:
+    """Summaries, with the columns of the batch resample, of every second that
+    the batch brought lines for, from all lines that have arrived.
+
+    The batch's own folders prune the scan of the table. Their list is broadcast:
+    it has one row for each folder that the batch has just written."""
+    lines = spark.read.parquet(lines_path)
+    new = lines.where(F.col(BATCH_COLUMN) == batch_id)
+    seconds = new.select("subject_id", "session", "second").distinct()
+    found = (lines.join(F.broadcast(new.select(*FOLDER).distinct()), list(FOLDER), "left_semi")
+             .join(seconds, ["subject_id", "session", "second"], "left_semi"))
+    distinct = resample.distinct_lines_by_second(found, resample.RESAMPLE_INPUTS)
     return resample.aggregate_seconds(distinct).select(*SECOND_KEYS, *SUMMARY_COLUMNS)
 
 
-def _write_batch(table_path: str):
+def _write_batch(table_path: str, lines_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
+        if batch.isEmpty():
+            return
+        add_lines(batch, lines_path, batch_id)
+        touched = touched_seconds(batch.sparkSession, lines_path, batch_id)
+        touched.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
@@ -79,19 +98,20 @@ def start_resample(
     spark: SparkSession,
     source: str,
     table_path: str,
+    lines_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream from ``source`` into the seconds table at
-    ``table_path``. With ``available_now`` it processes what has arrived and
+    ``table_path``, keeping arrived lines at ``lines_path``. With ``available_now`` it processes what has arrived and
     stops; otherwise it runs until stopped, every ``processing_time``."""
     writer = (
-        second_summaries(sample_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("update")
+        sample_stream(spark, source, max_files_per_trigger)
+        .writeStream
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_batch(table_path))
+        .foreachBatch(_write_batch(table_path, lines_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -119,9 +139,10 @@ def streaming_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries until everything present has been processed, and return the
     seconds table. A rerun resumes from the checkpoint: files already
     processed are not read again."""
-    base = sinks.output_path(spark, data_dir, "streaming/resample")
+    base = sinks.output_path(spark, data_dir, "streaming/seconds")
     query = start_resample(
-        spark, table_glob(data_dir, "sensor_samples"), f"{base}/seconds", f"{base}/checkpoint",
+        spark, table_glob(data_dir, "sensor_samples"), f"{base}/seconds", f"{base}/lines",
+        f"{base}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
