@@ -39,7 +39,7 @@ RECALL = 0.98
 #: Signs in a sketch.
 SKETCH_BITS = 128
 #: Comparing this many sketches takes as long as sending one into another cell.
-COMPARISONS_PER_ENTRY = 20
+COMPARISONS_PER_ENTRY = 50
 #: Vectors compared at a time; fuller cells are split.
 CELL_ROWS = 2_000
 #: Cells with more vectors are compared one by one, as matrices.
