@@ -264,3 +264,19 @@ def test_empty_tables(spark):
     assert decontamination.find_benchmark_passages(none, empty).count() == 0
     assert similar_embeddings.similar_embeddings(
         spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_quality_tells_fluent_texts_apart_by_their_words():
+    # Made-up words: both kinds share style, punctuation and most words.
+    rng = random.Random(3)
+
+    def text(good):
+        own = "clear" if good else "empty"
+        words = [f"{own}{rng.randrange(200)}" if rng.random() < 0.2 else f"common{rng.randrange(300)}" for _ in range(150)]
+        return " ".join(w.capitalize() + "," if i % 9 == 0 else w for i, w in enumerate(words)) + "."
+
+    labels = np.array([i % 3 > 0 for i in range(600)], dtype=float)
+    texts = [text(g) for g in labels]
+    score = quality.AttentionModel().fit(texts[:400], labels[:400]).scorer()
+    assert ((score(texts[400:]) >= 0.5) == labels[400:]).mean() > 0.95
+    assert np.isfinite(score([None, "", " ", "word " * 50_000])).all()

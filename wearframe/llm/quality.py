@@ -1,9 +1,10 @@
 """Judge the quality of a text by its most telling passages.
 
 A text is cut into passages and every passage is encoded by its mix of
-characters and the repetition of its words. Gated attention, learned from
-document labels alone, weighs the passages; a linear layer scores the weighted
-mean. All parts are trained together in numpy.
+characters, the repetition of its words, and what its words and pairs of words
+told about the labels of other documents. Gated attention, learned from document
+labels alone, weighs the passages; a linear layer scores the weighted mean. Encoder,
+attention and score are trained together in numpy.
 
 Defined results for odd input: null and empty texts count as one empty passage;
 very long texts are scored whole; repeated rows get equal scores; without labels
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from wearframe.sources.tables import read_table
 
 PASSAGE_WORDS = 100
 HIDDEN, ATTENTION = 24, 12
+#: Words and pairs of words share this many places in the table of evidence.
+PLACES = 1 << 18
 
 
 def _character_classes() -> np.ndarray:
@@ -40,11 +44,36 @@ def _character_classes() -> np.ndarray:
 
 _CLASS = _character_classes()
 _CLASSES = int(_CLASS.max()) + 1
-FEATURES = _CLASSES + 5
-
-
-def encode_passages(text: str | None) -> np.ndarray:
+FEATURES = _CLASSES + 9
+_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b != 32)
+
+
+def word_places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every word between blanks, and of every pair of neighbours.
+    Upper case and signs make no difference."""
+    words = (text or "").encode("utf-8", "replace").lower().translate(None, _SIGNS).split(b" ")
+    codes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ codes[1:]
+    return tuple(((c ^ c >> np.uint64(32)) % np.uint64(PLACES)).astype(np.int64) for c in (codes, pairs))
+
+
+def learn_evidence(texts: list[str], good: np.ndarray, doubt: float = 4.0) -> np.ndarray:
+    """For each place, how much likelier its words are in good documents than in
+    others, as a logarithm. Unseen words say nothing; ``doubt`` documents with the
+    usual mix of labels are added to every count, so rare ones say little."""
+    held = np.zeros((2, PLACES))
+    for text, label in zip(texts, good):
+        held[int(label), np.unique(np.concatenate(word_places(text)))] += 1
+    total = np.array([[(good == 0).sum()], [(good == 1).sum()]])
+    if not total.all():
+        return np.zeros(PLACES, dtype=np.float32)
+    bad, fine = np.log(held / total + doubt / len(good))
+    return (fine - bad).astype(np.float32)
+
+
+def encode_passages(text: str | None, evidence: np.ndarray) -> np.ndarray:
     """One row of features per passage."""
+    of_word, of_pair = (evidence[places] for places in word_places(text))
     lines = (text or "").split("\n")
     words = (text or "").encode("utf-8", "replace").split(b" ")
     repeated_lines = 1 - len(set(lines)) / len(lines)
@@ -54,7 +83,9 @@ def encode_passages(text: str | None) -> np.ndarray:
         part = words[i:i + PASSAGE_WORDS]
         body = np.frombuffer(b" ".join(part), dtype=np.uint8)
         mix = np.bincount(_CLASS[body], minlength=_CLASSES) / max(1, len(body))
+        told, paired = of_word[i:i + PASSAGE_WORDS], of_pair[i:i + PASSAGE_WORDS]
         rows.append(np.concatenate([np.sqrt(mix), [
+            told.mean(), paired.sum() / len(part), (told > 1).mean(), (told < -1).mean(),
             len(set(part)) / len(part), min(len(body) / len(part), 40) / 10, np.log1p(len(words)) / 8,
             repeated_lines, variety]]))
     return np.array(rows, dtype=np.float32)
@@ -74,6 +105,7 @@ class AttentionModel:
         self.weights = {k: rng.normal(0, s[0] ** -0.5, s) for k, s in shape.items()}
         self.weights |= {"encode_bias": np.zeros(HIDDEN), "judge_bias": np.zeros(1)}
         self.mean, self.scale = np.zeros(FEATURES), np.ones(FEATURES)
+        self.evidence = np.zeros(PLACES, dtype=np.float32)
         self.calibration = (1.0, 0.0)
         self.constant: float | None = None
 
@@ -107,7 +139,11 @@ class AttentionModel:
         if not 0 < good.sum() < len(good):
             self.constant = float(good.mean()) if len(good) else 1.0
             return self
-        bags = [encode_passages(t) for t in texts]
+        # Each half is read with what the other half taught: words of a document's own
+        # label would look more certain here than they are in new documents.
+        halves = [learn_evidence(texts[1 - i::2], good[1 - i::2]) for i in (0, 1)]
+        bags = [encode_passages(t, halves[i % 2]) for i, t in enumerate(texts)]
+        self.evidence = learn_evidence(texts, good)
         every = np.concatenate(bags)
         self.mean, self.scale = every.mean(0), every.std(0) + 0.02
         rng = np.random.default_rng(3)
@@ -141,7 +177,7 @@ class AttentionModel:
         def score(texts: list[str | None]) -> np.ndarray:
             if self.constant is not None or not texts:
                 return np.full(len(texts), self.constant or 0.0)
-            blocks = [self._raw([encode_passages(t) for t in texts[i:i + 256]]) for i in range(0, len(texts), 256)]
+            blocks = [self._raw([encode_passages(t, self.evidence) for t in texts[i:i + 256]]) for i in range(0, len(texts), 256)]
             return _sigmoid(slope * np.concatenate(blocks) + offset)
 
         return score
