@@ -86,22 +86,40 @@ def test_repeated_passages(spark, corpus):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in rows} == expected
 
 
-@pytest.mark.parametrize("block_items", [20_000, 2])
-def test_benchmark_passages(spark, corpus, monkeypatch, block_items):
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
-    long = corpus[7].split()
-    items = [(1, " ".join(long[3:40])), (2, "One"), (3, None), (4, "..."), (5, "TWO, words!"), (6, "no such words here")]
+def hits_by_rule(text, items, window=13):
+    """Words, hit positions and items found, by comparing every window with every place."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    hit, found = set(), set()
+    for item, other in items:
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), other or ""))
+        size = min(window, len(own))
+        windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if own else set()
+        for i in range(len(words) - size + 1):
+            if tuple(words[i:i + size]) in windows:
+                hit.update(range(i, i + size))
+                found.add(item)
+    return len(words), len(hit), sorted(found, key=lambda i: (i is None, i or 0))
+
+
+# With 64 bits the filters let every shingle pass, as for a very large benchmark.
+@pytest.mark.parametrize("filter_bits", [1 << 26, 64])
+def test_benchmark_passages(spark, corpus, monkeypatch, filter_bits):
+    monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
+    rng = random.Random(8)
+    texts = corpus + ["a b a b a b a b a b a b a b a b", "One, TWO one two one!", "É one é"]
+    items = [(1, " ".join(corpus[7].split()[3:40])), (2, "One"), (3, None), (4, "..."), (5, "TWO, words!"),
+             (6, "no such words here"), (7, "one two one"), (None, "é ü é ü"), (8, "b a b a b a b a b a b a b a b"), (9, "One")]
+    for i in range(40):
+        one, other = (t.split() for t in rng.choices(corpus[7:], k=2))
+        items.append((100 + i, " ".join(one[i:i + rng.randrange(5, 30)] + other[:rng.randrange(30)])))
     rows = decontamination.find_benchmark_passages(
-        make_docs(spark, corpus), spark.createDataFrame(items, "item_id long, text string")).collect()
-    found = {r.doc_id: (r.n_hit, sorted(r["items"])) for r in rows}
-    assert len(rows) == len(corpus)
-    assert found[0] == found[1] == (0, [])
-    assert found[3] == (1, [2]) and found[5] == (2, [5]) and found[7] == found[8] == (37, [1])
+        make_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == {
+        i: hits_by_rule(t, items) for i, t in enumerate(texts)}
 
 
-@pytest.mark.parametrize("block_items", [20_000, 1])
-def test_benchmark_items_and_documents_without_an_id(spark, monkeypatch, block_items):
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
+def test_benchmark_items_and_documents_without_an_id(spark):
     docs = spark.createDataFrame([(1, "one two"), (1, "one"), (None, "two"), (None, None)], "doc_id long, text string")
     items = spark.createDataFrame([(None, "one"), (3, "two"), (2, "two")], "item_id long, text string")
     rows = decontamination.find_benchmark_passages(docs, items).collect()

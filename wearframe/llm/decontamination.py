@@ -4,14 +4,14 @@ Every benchmark item is a list of windows of consecutive words. A document word
 is hit when an occurrence of a window covers it. Searching for whole windows is
 a set join with prefix filtering: a window's shingles (short runs of words) are
 ordered by how many documents hold them, and only the rarest one, the necessary
-prefix of an exact match, is looked up. Its position in the window fixes where
-the window would have to start, the document's bounds discard starts that do not
-fit, and the words themselves are compared at the rest.
+prefix of an exact match, is joined. Its position in the window fixes where the
+window would have to start, the document's bounds discard starts that do not fit,
+and the words themselves are compared at the rest.
 
-Benchmarks are searched in blocks of bounded size, so neither the driver nor a
-task holds more than one block at a time. Documents are read once per block to
-count shingles and once to search, and never shuffled; from one block to the next
-each row carries what was found in it.
+Both sides stay in Spark tables, however large the benchmark is. Documents are
+read twice, once to count shingles and once to search, and never shuffled: a bit
+filter of fixed size, the only thing that goes through the driver, tells them which
+of their shingles can matter. Only those are joined, with the few words around them.
 
 Defined results for odd input: null and empty texts have no words and no hits;
 items without a word are never found; items without an id are found as one item
@@ -21,23 +21,26 @@ an empty benchmark leaves every document clean.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from wearframe.llm.batches import in_blocks
 from wearframe.sources.sinks import checkpoint
 from wearframe.sources.tables import read_table
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
-#: Benchmark items searched at a time.
-BLOCK_ITEMS = 20_000
+#: Bits of one filter. More shingles than bits make it useless, never wrong.
+FILTER_BITS = 1 << 26
+#: Bytes of text that a task looks at together.
+BLOCK_BYTES = 2_000_000
 
 # A-Z to lower case; every ASCII sign that is no letter or digit to a blank.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -63,56 +66,6 @@ def _runs(codes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-class WindowBlock:
-    """The distinct windows of some benchmark items, keyed by their rarest shingle."""
-
-    def __init__(self, items: list[tuple[int, str]], window: int):
-        self.items_of: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
-        for item, text in items:
-            words = [w for w in words_of(text) if w]
-            if words:
-                n = min(window, len(words))
-                for run in {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}:
-                    self.items_of[run].append(item)
-        self.windows = list(self.items_of)
-        self.shingles = []  # of each window: (shingle length, codes)
-        for w in self.windows:
-            n = min(SHINGLE_WORDS, len(w))
-            self.shingles.append((n, _runs(_codes(list(w)), n)))
-        self.lengths = sorted({n for n, _ in self.shingles})
-        self.known = {n: np.unique(np.concatenate([c for m, c in self.shingles if m == n])) for n in self.lengths}
-        self.prefix: dict[int, np.ndarray] = {}
-        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {}
-
-    def order(self, documents: dict[int, int]) -> None:
-        """Pick each window's rarest shingle, given how many documents hold each."""
-        places = {n: defaultdict(list) for n in self.lengths}
-        for i, (n, codes) in enumerate(self.shingles):
-            at = min(range(len(codes)), key=lambda j: (documents.get(int(codes[j]), 0), int(codes[j])))
-            places[n][int(codes[at])].append((i, at))
-        self.places = {n: dict(p) for n, p in places.items()}
-        self.prefix = {n: np.array(sorted(p), dtype=np.uint64) for n, p in self.places.items()}
-
-    def search(self, words: list[bytes], runs: dict[int, np.ndarray]) -> tuple[list[tuple[int, int]], set[int]]:
-        """Occurrences as (start, end) word positions, and the items they belong to."""
-        spans, items = [], set()
-        for n in self.lengths:
-            for at in np.flatnonzero(_known(runs[n], self.prefix[n])):
-                for i, offset in self.places[n][int(runs[n][at])]:
-                    window, start = self.windows[i], int(at) - offset
-                    if start >= 0 and tuple(words[start:start + len(window)]) == window:
-                        spans.append((start, start + len(window)))
-                        items.update(self.items_of[window])
-        return spans, items
-
-
-def _known(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which codes are in a sorted table."""
-    if not len(table):
-        return np.zeros(len(codes), dtype=bool)
-    return table[np.minimum(np.searchsorted(table, codes), len(table) - 1)] == codes
-
-
 def _batch_words(texts: list[str | None]) -> tuple[list[list[bytes]], list[np.ndarray]]:
     """Words of each text and their codes, hashed together."""
     words = [[w for w in words_of(t) if w] for t in texts]
@@ -120,71 +73,144 @@ def _batch_words(texts: list[str | None]) -> tuple[list[list[bytes]], list[np.nd
     return words, np.split(codes, np.cumsum([len(w) for w in words])[:-1]) if words else []
 
 
-def _parts(batch: pd.DataFrame, rows: int = 500) -> Iterator[pd.DataFrame]:
-    return (batch.iloc[i:i + rows] for i in range(0, len(batch), rows))
+def _bit_filters(shingles: DataFrame) -> dict[int, np.ndarray]:
+    """For each shingle length, a bit for every code (length, code) of a table.
+    At most ``FILTER_BITS`` bits for each of ``SHINGLE_WORDS`` lengths."""
+    bit = F.col("code").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = shingles.select("length", F.shiftright(bit, 6).alias("cell"),
+                           F.expr("shiftleft(1L, int(code & 63))").alias("bits"))
+    cells = bits.groupBy("length", "cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    lengths, cell, bits = (cells.column(c).to_numpy() for c in ("length", "cell", "bits"))
+    filters = {}
+    for n in np.unique(lengths).tolist():
+        filters[n] = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+        filters[n][cell[lengths == n]] = bits[lengths == n].astype(np.uint64)
+    return filters
+
+
+def _passing(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Positions of the codes whose bit is set."""
+    cells = bits[(codes & np.uint64(64 * len(bits) - 1)) >> np.uint64(6)]
+    return np.flatnonzero(cells >> (codes & np.uint64(63)) & np.uint64(1))
+
+
+def _item_shingles(items: DataFrame, window: int) -> DataFrame:
+    """Every shingle (item, position, length, code) of the items (item, text)."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, codes in zip(batch["item"].tolist(), _batch_words(batch["text"].tolist())[1]):
+                n = min(SHINGLE_WORDS, window, len(codes))
+                if n:
+                    runs = _runs(codes, n).astype(np.int64)
+                    yield pd.DataFrame({"item": item, "position": np.arange(len(runs)), "length": n, "code": runs})
+
+    return items.mapInPandas(cut, "item long, position long, length long, code long")
+
+
+def _count_documents(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """In how many documents (length, code, documents) each shingle of a table occurs."""
+    filters = docs.sparkSession.sparkContext.broadcast(_bit_filters(shingles))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_blocks(batches, BLOCK_BYTES):
+            codes = _batch_words(part.column("text").to_pylist())[1]
+            for n, bits in filters.value.items():
+                runs = [_runs(c, n) for c in codes]
+                held, documents = np.unique(np.concatenate([np.unique(r[_passing(r, bits)]) for r in runs]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"length": np.full(len(held), n), "code": held.astype(np.int64), "documents": documents})
+
+    counts = docs.select("text").mapInArrow(count, "length long, code long, documents long")
+    return counts.groupBy("length", "code").agg(F.sum("documents").alias("documents"))
+
 
+def _rarest_shingles(items: DataFrame, documents: DataFrame, window: int) -> DataFrame:
+    """The windows of all items (item, length, code, offset, words), each with its
+    rarest shingle and where that stands in it. Windows with a shingle that no
+    document holds occur nowhere and are left out.
 
-def _count_shingles(docs: DataFrame, block: WindowBlock) -> dict[int, int]:
-    """In how many documents each benchmark shingle occurs. The result has at
-    most one entry for each shingle of the block."""
-    known = docs.sparkSession.sparkContext.broadcast(block.known)
+    ``documents`` has the number of documents for each shingle of an item, in order."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {n: np.zeros(len(t), dtype=np.int64) for n, t in known.value.items()}
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in _parts(batch):
-                for codes in _batch_words(part["text"].tolist())[1]:
-                    for n, table in known.value.items():
-                        runs = _runs(codes, n)
-                        found[n][np.searchsorted(table, np.unique(runs[_known(runs, table)]))] += 1
-        for n, table in known.value.items():
-            held = found[n] > 0
-            yield pd.DataFrame({"shingle": table[held].astype(np.int64), "documents": found[n][held]})
-
-    counts = docs.select("text").mapInPandas(count, "shingle long, documents long")
-    return {r.shingle % 2**64: r.documents for r in
-            counts.groupBy("shingle").agg(F.sum("documents").alias("documents")).toLocalIterator()}
-
-
-def _search(docs: DataFrame, items: list[tuple[int | None, str]], window: int) -> DataFrame:
-    """Words, spans and items of every document (row, doc_id, text) for one block of items."""
-    block = WindowBlock(items, window)
-    block.order(_count_shingles(docs, block) if block.windows else {})
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
-        for b in batches:
-            out = []
-            for part in _parts(b):
-                words, codes = _batch_words(part["text"].tolist())
-                for row, doc, ws, cs in zip(part["row"].tolist(), part["doc_id"].tolist(), words, codes):
-                    spans, found = own.search(ws, {n: _runs(cs, n) for n in own.lengths})
-                    # The item without an id comes last.
-                    out.append((row, doc, len(ws), sorted(spans), sorted(found, key=lambda i: (i is None, i or 0))))
-            yield pd.DataFrame(out, columns=["row", "doc_id", "n_words", "spans", "items"])
-
-    return docs.mapInPandas(
-        scan, "row long, doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<long>")
+            words, codes = _batch_words(batch["text"].tolist())
+            for item, ws, cs, held in zip(batch["item"].tolist(), words, codes, batch["documents"]):
+                size = min(window, len(ws))
+                n = min(SHINGLE_WORDS, size)
+                runs, held = _runs(cs, n), np.asarray(held)
+                rank = np.empty(len(runs), dtype=np.int64)
+                rank[np.lexsort((runs, held))] = np.arange(len(runs))
+                offset = np.lib.stride_tricks.sliding_window_view(rank, size - n + 1).argmin(axis=1)
+                start = np.flatnonzero(held[np.arange(len(offset)) + offset])
+                for own in (start[i:i + 10_000] for i in range(0, len(start), 10_000)):
+                    yield pd.DataFrame({"item": item, "length": n, "code": runs[own + offset[own]].astype(np.int64),
+                                        "offset": offset[own], "words": [ws[i:i + size] for i in own.tolist()]})
+
+    return items.join(documents, "item").select("item", "text", "documents").mapInPandas(
+        pick, "item long, length long, code long, offset long, words array<binary>")
+
+
+def _benchmark_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The distinct windows that documents may hold (length, code, offset, words),
+    with the ids of their items."""
+    items = checkpoint(benchmark.where("text IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("item"), "item_id", "text"))
+    shingles = checkpoint(_item_shingles(items.select("item", "text"), window))
+    held = F.struct("position", F.coalesce("documents", F.lit(0)).alias("documents"))
+    documents = shingles.join(_count_documents(docs, shingles), ["length", "code"], "left").groupBy("item").agg(
+        F.array_sort(F.collect_list(held))["documents"].alias("documents"))
+    windows = _rarest_shingles(items, documents, window).join(items.select("item", "item_id"), "item")
+    # In a struct, since collect_set passes over nulls.
+    return checkpoint(windows.groupBy("length", "code", "offset", "words").agg(
+        F.collect_set(F.struct("item_id")).alias("items")))
+
+
+def _candidates(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """For every document one row (row, doc_id, n_words), and one for each of its
+    shingles that may be the rarest of a window: also length, code, position (at)
+    and the words around it, from position ``first`` on."""
+    filters = docs.sparkSession.sparkContext.broadcast(_bit_filters(windows))
+    numbers = ["row", "n_words", "length", "code", "at", "first"]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for part in in_blocks(batches, BLOCK_BYTES):
+            source, out, around = [], [], []
+            for i, (words, codes) in enumerate(zip(*_batch_words(part.column("text").to_pylist()))):
+                source.append(i)
+                out.append((row + i, len(words), None, None, None, None))
+                around.append(None)
+                for n, bits in filters.value.items():
+                    runs = _runs(codes, n)
+                    # A shorter shingle is a whole window.
+                    reach = window if n == SHINGLE_WORDS else n
+                    for at in _passing(runs, bits).tolist():
+                        first = max(0, at + n - reach)
+                        source.append(i)
+                        out.append((row + i, len(words), n, int(runs[at].astype(np.int64)), at, first))
+                        around.append(words[first:at + reach])
+            row += part.num_rows
+            columns = dict(zip(numbers, (pa.array(c, pa.int64()) for c in zip(*out))))
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": part.column("doc_id").take(pa.array(source)), **columns, "around": pa.array(around, pa.list_(pa.binary()))})
+
+    schema = StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in numbers),
+                         StructField("around", ArrayType(BinaryType()))])
+    return checkpoint(docs.select("doc_id", "text").mapInArrow(scan, schema))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words in an occurrence of any
     window) and items (ids of the items found)."""
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator()
-    blocks = iter(lambda: [(r.item_id, r.text) for r in islice(items, BLOCK_ITEMS)], [])
-    docs = docs.select(F.lit(0).cast("long").alias("row"), "doc_id", "text")
-    first, second = next(blocks, []), next(blocks, None)
-    if second is None:
-        found = _search(docs, first, window)
-    else:
-        # Rows are told apart by a stored key, since documents may share an id.
-        docs = checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
-        parts = [checkpoint(_search(docs, block, window)) for block in chain([first, second], blocks)]
-        found = reduce(DataFrame.unionAll, parts).groupBy("row").agg(
-            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    windows = _benchmark_windows(docs, benchmark, window)
+    rows = _candidates(docs, windows, window)
+    start, size = F.col("at") - F.col("offset"), F.size("words")
+    there = F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)).cast("int"), size)
+    found = (rows.where("code IS NOT NULL").join(windows, ["length", "code"])
+             .where((start >= 0) & (start + size <= F.col("n_words")) & (there == F.col("words")))
+             .select("row", F.struct(start.alias("start"), (start + size).alias("end")).alias("span"), "items"))
+    found = found.groupBy("row").agg(
+        F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
 
     def cover(acc, span):
         fresh = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], acc["end"]))
@@ -192,7 +218,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     none = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
     n_hit = F.aggregate(F.array_sort("spans"), none, cover, lambda a: a["n"])
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "items")
+    return rows.where("code IS NULL").select("row", "doc_id", "n_words").join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce(n_hit, F.lit(0)).alias("n_hit"),
+        F.coalesce(F.array_sort(F.col("items")["item_id"]), F.array()).alias("items"))
 
 
 def is_contaminated(n_hit, n_words):
