@@ -4,6 +4,12 @@ Each stage takes (spark, docs, data_dir) and returns a DataFrame. ``run`` writes
 what a stage returns as Parquet under the session's shared checkpoint folder and
 reads it back for the next, so a lost executor repeats one stage at most. All
 stages but the last keep the columns of ``documents``.
+
+Defined results for odd input: null and empty texts are documents like others, and
+end as a window piece that holds only the end mark if their quality score keeps them;
+stages that choose among documents do so by id, so documents without an id are left
+out there, and rows that share an id are kept or dropped together; empty tables give
+an empty result.
 """
 
 from __future__ import annotations
