@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from wearframe.llm import decontamination, near_duplicates, packing, personal_data, repeated_passages
+from wearframe.llm import decontamination, packing, personal_data, repeated_passages
 
 WORDS = [f"word{i}" for i in range(900)]
 PIECES = ["a.b+c@mail.example.org", "x@y", "me@example.org.", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111",
@@ -123,23 +123,41 @@ def test_packed_documents_digest(spark, tables):
     assert sum(r.length for r in rows) == sum(map(len, ids.values()))
 
 
-def test_pipeline_keeps_one_clean_copy_of_each_good_text(spark, tables, monkeypatch):
-    folder, texts, _ = tables
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    stages = dict(corpus_pipeline.STAGES)
-    for name in list(stages)[:-1]:
-        assert stages[name](spark, docs, folder).columns == docs.columns
-    kept = {r.doc_id for r in stages["near_duplicates"](spark, docs, folder).collect()}
-    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, folder).collect()}
-    assert kept == set(groups.values()) and len(kept) < len(texts)
-    clean = {r.doc_id for r in stages["decontamination"](spark, docs, folder).collect()}
-    assert clean == {r.doc_id for r in decontamination.benchmark_overlap(spark, folder).collect() if not r.contaminated}
-    masked = {r.doc_id: r.text for r in stages["personal_data"](spark, docs, folder).collect()}
-    assert masked.keys() == texts.keys() and not any("@mail.example.org" in (t or "") for t in masked.values())
-    # From end to end: what is packed is what every stage kept.
+def first_of_each_group(texts: dict[int, str | None]) -> set[int]:
+    """Ids that are the smallest among all they reach by links of similarity 0.8."""
+    sets = {}
+    for doc, text in texts.items():
+        words = (text or "").lower().split()
+        size = min(5, len(words))
+        sets[doc] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    least, changed = {doc: doc for doc in sets}, True
+    while changed:
+        changed = False
+        for a, b in links:
+            changed |= least[a] != least[b]
+            least[a] = least[b] = min(least[a], least[b])
+    return set(least.values())
+
+
+def test_pipeline_keeps_one_clean_copy_of_each_text(spark, tables, monkeypatch):
+    folder, texts, items = tables
+    pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    windows = set()
+    for _, text in items:
+        words = re.findall(pattern, (text or "").lower())
+        windows |= {tuple(words[i:i + min(13, len(words))]) for i in range(max(1, len(words) - 12))} - {()}
+    clean = set()
+    for doc, text in texts.items():
+        words, hit = re.findall(pattern, (text or "").lower()), set()
+        for size in {len(w) for w in windows}:
+            hit.update(k for i in range(len(words) - size + 1) if tuple(words[i:i + size]) in windows for k in range(i, i + size))
+        if not hit or 20 * len(hit) < len(words):
+            clean.add(doc)
+    # Labels of these texts mean nothing, so every score is enough.
     monkeypatch.setattr(corpus_pipeline, "LEAST_QUALITY", 0.0)
     packed = {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").distinct().collect()}
-    assert packed == kept & clean
+    assert packed == first_of_each_group(texts) & clean and len(packed) < len(texts) - 40
 
 
 def test_pipeline_stages_with_missing_and_repeated_ids(spark, tables):
