@@ -8,9 +8,11 @@ naive baselines on held-out people."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import tempfile
+import threading
 
 import duckdb
 import numpy as np
@@ -235,3 +237,29 @@ def test_ablation_uses_same_rows(spark, interim_pdf, subjects):
     out = {(r.setup, r.split, r.metric): r.value for r in pm.ablation(rows, extra).collect()}
     assert out[("magnitudes", "test", "stair_rows")] == out[("magnitudes_plus_axes", "test", "stair_rows")]
     assert out[("magnitudes", "test", "mae")] is not None
+
+
+class _Together(Exception):
+    """Two fits were under way at the same time."""
+
+
+def _second_fit_awaited():
+    """A fit that waits for another one to start and then ends the job."""
+    starts, second = itertools.count(1), threading.Event()
+
+    def fit(*args, **kwargs):
+        if next(starts) > 1:
+            second.set()
+        raise _Together if second.wait(30) else AssertionError("fits run one after another")
+    return fit
+
+
+@pytest.mark.parametrize("job", [
+    lambda rows: pm.tune_rows(rows, config.DEFAULTS),
+], ids=["tuning"])
+def test_independent_fits_run_at_the_same_time(model_rows, monkeypatch, job):
+    fit = _second_fit_awaited()
+    monkeypatch.setattr(models, "fit_regressor", fit)
+    monkeypatch.setattr(models, "fit_classifier", fit)
+    with pytest.raises(_Together):
+        job(model_rows)

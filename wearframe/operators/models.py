@@ -9,8 +9,11 @@ so every predicted class is one seen in training.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -21,7 +24,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearframe import config
@@ -33,6 +36,11 @@ FEATURES_COL = "features"
 LABEL_COL = "label"
 #: Training rows are dealt into parts of about this many before a fit.
 FIT_PART_ROWS = 100_000
+#: Models fitted at the same time. A tree learner runs one short Spark job after
+#: another, so a single fit leaves most of a cluster idle.
+FITS_AT_ONCE = 12
+
+T = TypeVar("T")
 
 
 # Splits ----------------------------------------------------------------------
@@ -176,6 +184,12 @@ def in_fixed_order(train: DataFrame) -> DataFrame:
     return train.repartition(parts, *KEYS).sortWithinPartitions(*KEYS, *sorted(set(train.columns) - set(KEYS)))
 
 
+def at_once(spark: SparkSession, fits: Sequence[Callable[[], T]]) -> list[T]:
+    """Results of independent fits, in their order, a few of them running at a time."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(lambda fit: fit(), [inheritable_thread_target(spark)(fit) for fit in fits]))
+
+
 def fit_regressor(train: DataFrame, name: str, features: Sequence[str] = config.MODEL_FEATURES,
                   target: str = config.REGRESSION_TARGET, seed: int = config.DEFAULTS.seed,
                   **params) -> PipelineModel:

@@ -13,6 +13,7 @@ support thresholds), learners return no predictions instead of failing.
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -338,19 +339,23 @@ def tune_rows(rows: DataFrame, settings: config.Settings,
     spark = rows.sparkSession
     train = rows.where(F.col("split") == "train").cache()
     validation = rows.where(F.col("split") == "validation")
+
+    def forecaster(params: dict) -> tuple:
+        m = models.fit_regressor(train, "boosted_trees", seed=settings.seed, **params)
+        p = models.predict_regression(m, validation).withColumn("e", F.col("prediction") - F.col("hr_target_30s"))
+        mae = p.agg(F.avg(F.abs("e"))).first()[0]
+        return "regression", "boosted_trees", _setting(params), "mae", mae
+
+    def classifier(params: dict) -> tuple:
+        m = models.fit_classifier(train, "random_forest", seed=settings.seed, **params)
+        p = models.predict_classes(m, validation).withColumn("model", F.lit("random_forest"))
+        f1 = ev.classification_metrics(p, by=("model",), actual=config.CLASS_TARGET, predicted="prediction")
+        return "classification", "random_forest", _setting(params), "macro_f1", f1.select("macro_f1").first()[0]
+
     results = []
     if not train.isEmpty() and not validation.isEmpty():
-        for params in regression_grid:
-            m = models.fit_regressor(train, "boosted_trees", seed=settings.seed, **params)
-            p = models.predict_regression(m, validation).withColumn("e", F.col("prediction") - F.col("hr_target_30s"))
-            mae = p.agg(F.avg(F.abs("e"))).first()[0]
-            results.append(("regression", "boosted_trees", _setting(params), "mae", mae))
-        for params in classification_grid:
-            m = models.fit_classifier(train, "random_forest", seed=settings.seed, **params)
-            p = models.predict_classes(m, validation).withColumn("model", F.lit("random_forest"))
-            f1 = ev.classification_metrics(p, by=("model",), actual=config.CLASS_TARGET, predicted="prediction")
-            results.append(("classification", "random_forest", _setting(params), "macro_f1",
-                            f1.select("macro_f1").first()[0]))
+        results = models.at_once(spark, [*(partial(forecaster, p) for p in regression_grid),
+                                         *(partial(classifier, p) for p in classification_grid)])
     train.unpersist()
     out = spark.createDataFrame(results, "task string, model string, setting string, metric string, value double")
     order = F.when(F.col("metric") == "mae", F.col("value")).otherwise(-F.col("value"))
