@@ -263,3 +263,9 @@ def test_independent_fits_run_at_the_same_time(model_rows, monkeypatch, job):
     monkeypatch.setattr(models, "fit_classifier", fit)
     with pytest.raises(_Together):
         job(model_rows)
+
+
+def test_boosted_classes_are_fitted_at_the_same_time(model_rows, monkeypatch):
+    monkeypatch.setattr(models.GBTClassifier, "fit", _second_fit_awaited())
+    with pytest.raises(_Together):
+        pm.fit_and_score_classifier(model_rows, "boosted_trees", None, config.DEFAULTS)

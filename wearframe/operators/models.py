@@ -168,7 +168,7 @@ def classifier(name: str, seed: int, **params):
         return RandomForestClassifier(**common, seed=seed, **p)
     if name == "boosted_trees":
         # Gradient-boosted trees are binary in MLlib: one model per class.
-        return OneVsRest(classifier=GBTClassifier(seed=seed, **p), **common)
+        return OneVsRest(classifier=GBTClassifier(seed=seed, **p), parallelism=FITS_AT_ONCE, **common)
     raise ValueError(f"unknown classifier {name!r}")
 
 
