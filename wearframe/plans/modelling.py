@@ -404,12 +404,13 @@ def experiment(rows: DataFrame, out: str, settings: config.Settings = config.DEF
     forecasts = [_as_forecasts(models.persistence(rows, extra=origin), "persistence"),
                  _as_forecasts(models.rolling_mean(rows, extra=origin), "rolling_mean_10s")]
     classes = [_as_classes(models.majority(rows), "majority")]
-    for name in models.REGRESSORS:
-        pred = fit_and_score_regressor(rows, name, f"{out}/models/regressor_{name}", settings, extra=origin)
-        forecasts.append(_as_forecasts(pred, name))
-    for name in models.CLASSIFIERS:
-        pred = fit_and_score_classifier(rows, name, f"{out}/models/classifier_{name}", settings)
-        classes.append(_as_classes(pred, name))
+    predictions = models.at_once(spark, [
+        *(partial(fit_and_score_regressor, rows, name, f"{out}/models/regressor_{name}", settings, extra=origin)
+          for name in models.REGRESSORS),
+        *(partial(fit_and_score_classifier, rows, name, f"{out}/models/classifier_{name}", settings)
+          for name in models.CLASSIFIERS)])
+    forecasts += map(_as_forecasts, predictions[:len(models.REGRESSORS)], models.REGRESSORS)
+    classes += map(_as_classes, predictions[len(models.REGRESSORS):], models.CLASSIFIERS)
     f_all, c_all = forecasts[0], classes[0]
     for f in forecasts[1:]:
         f_all = f_all.unionByName(f)
