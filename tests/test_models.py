@@ -257,7 +257,8 @@ def _second_fit_awaited():
 @pytest.mark.parametrize("job", [
     lambda rows: pm.tune_rows(rows, config.DEFAULTS),
     lambda rows: pm.experiment(rows, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "experiment")),
-], ids=["tuning", "experiment"])
+    lambda rows: pm.ablation(rows, []),
+], ids=["tuning", "experiment", "ablation"])
 def test_independent_fits_run_at_the_same_time(model_rows, monkeypatch, job):
     fit = _second_fit_awaited()
     monkeypatch.setattr(models, "fit_regressor", fit)

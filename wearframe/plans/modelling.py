@@ -455,12 +455,19 @@ def ablation(rows: DataFrame, extra_features, settings: config.Settings = config
     spark = rows.sparkSession
     setups = {"magnitudes": list(config.MODEL_FEATURES),
               "magnitudes_plus_axes": list(config.MODEL_FEATURES) + list(extra_features)}
+
+    # Predictions are materialised so the metric plans stay small.
+    def forecasts(cols: list[str]) -> DataFrame:
+        return sinks.checkpoint(fit_and_score_regressor(rows, "boosted_trees", None, settings, cols,
+                                                        extra=("activity_id",)))
+
+    def classes(cols: list[str]) -> DataFrame:
+        return sinks.checkpoint(fit_and_score_classifier(rows, "random_forest", None, settings, cols))
+
+    predictions = models.at_once(spark, [partial(score, cols) for score in (forecasts, classes)
+                                         for cols in setups.values()])
     out = []
-    for setup, cols in setups.items():
-        # Predictions are materialised so the metric plans stay small.
-        fpred = sinks.checkpoint(fit_and_score_regressor(rows, "boosted_trees", None, settings, cols,
-                                                         extra=("activity_id",)))
-        cpred = sinks.checkpoint(fit_and_score_classifier(rows, "random_forest", None, settings, cols))
+    for setup, fpred, cpred in zip(setups, predictions[:len(setups)], predictions[len(setups):]):
         f = ev.with_error(_as_forecasts(fpred, setup))
         c = _as_classes(cpred, setup)
         reg = ev.regression_metrics(f).select("split", "mae", "rmse")
